@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions import addresses
 from .history import wallet_items
-from .screening import has_allowed_action
+from .screening import SCREENING_CTES, has_allowed_action
 
 # An address token in code: 0x and exactly 40 hex digits, not glued to a word character.
 CODE_ADDRESS_PATTERN = r"(?<![0-9A-Za-z_])0x[0-9a-fA-F]{40}(?![0-9A-Za-z_])"
@@ -184,3 +184,86 @@ def referral_scan(code_files: DataFrame, registry: DataFrame) -> DataFrame:
         F.col("software").isNotNull().alias("known"),
         F.coalesce("software", F.array().cast("array<string>")).alias("software"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the same results, used by the tests.
+
+ATTRIBUTION_CTES = SCREENING_CTES + """,
+reg AS (SELECT software_id, software, lower(trim(source)) AS source, dedicated FROM software_registry),
+names AS (SELECT source, list_sort(list(DISTINCT software)) AS software FROM reg GROUP BY source),
+att AS (SELECT DISTINCT i.wallet, r.software_id FROM items i JOIN reg r USING (source) WHERE i.wallet IS NOT NULL)"""
+
+WALLET_SOFTWARE_SQL = "WITH " + ATTRIBUTION_CTES + """
+SELECT i.wallet, r.software_id, r.software, count(*) AS items
+FROM items i JOIN reg r USING (source) WHERE i.wallet IS NOT NULL
+GROUP BY i.wallet, r.software_id, r.software"""
+
+SOFTWARE_REPORT_SQL = "WITH " + ATTRIBUTION_CTES + """
+SELECT r.software_id, r.software, count(a.wallet) AS found, count(k.wallet) AS kept
+FROM software_registry r LEFT JOIN att a USING (software_id) LEFT JOIN short k ON k.wallet = a.wallet
+GROUP BY r.software_id, r.software
+UNION ALL
+SELECT NULL, NULL, count(DISTINCT a.wallet), count(DISTINCT k.wallet)
+FROM att a LEFT JOIN short k USING (wallet)"""
+
+DROP_REASONS_SQL = "WITH " + ATTRIBUTION_CTES + """,
+reason AS (
+  SELECT wallet, CASE WHEN blacklist = 'listed' THEN 'blacklisted' WHEN transactions = 0 THEN 'inactive'
+    WHEN NOT list_has_any(actions, ['mint', 'safeMint', 'swap', 'swapCompact', 'onChainSwaps', '0', 'blank'])
+    THEN 'no_allowed_action' ELSE 'kept' END AS reason
+  FROM profile
+)
+SELECT r.software_id, count(a.wallet) AS found, coalesce(count_if(reason = 'blacklisted'), 0) AS blacklisted,
+  coalesce(count_if(reason = 'inactive'), 0) AS inactive, coalesce(count_if(reason = 'no_allowed_action'), 0) AS no_allowed_action,
+  coalesce(count_if(reason = 'kept'), 0) AS kept
+FROM software_registry r LEFT JOIN att a USING (software_id) LEFT JOIN reason USING (wallet)
+GROUP BY r.software_id
+UNION ALL
+SELECT NULL, count(*), count_if(reason = 'blacklisted'), count_if(reason = 'inactive'),
+  count_if(reason = 'no_allowed_action'), count_if(reason = 'kept')
+FROM (SELECT DISTINCT a.wallet, reason FROM att a JOIN reason USING (wallet))"""
+
+DEDICATED_SHARE_SQL = "WITH " + ATTRIBUTION_CTES + """,
+w AS (
+  SELECT i.wallet, bool_or(coalesce(r.dedicated, false)) AS d
+  FROM (SELECT DISTINCT wallet, source FROM items WHERE wallet IS NOT NULL) i JOIN reg r USING (source)
+  WHERE i.wallet IN (SELECT wallet FROM short) GROUP BY i.wallet
+)
+SELECT count(*) AS kept, count_if(d) AS via_dedicated,
+  CASE WHEN count(*) = 0 THEN NULL ELSE count_if(d)::DOUBLE / count(*) END AS share FROM w"""
+
+SOURCE_OVERLAP_SQL = "WITH " + ATTRIBUTION_CTES + """,
+found AS (SELECT software_id, count(*) AS n FROM att GROUP BY software_id)
+SELECT a.software_id AS software_a, b.software_id AS software_b, count(*) AS shared,
+  fa.n - count(*) AS only_a, fb.n - count(*) AS only_b
+FROM att a JOIN att b ON a.wallet = b.wallet AND a.software_id < b.software_id
+  JOIN found fa ON fa.software_id = a.software_id JOIN found fb ON fb.software_id = b.software_id
+GROUP BY a.software_id, b.software_id, fa.n, fb.n"""
+
+REGISTRY_COVERAGE_SQL = "WITH " + ATTRIBUTION_CTES + """,
+addr AS (SELECT source FROM reg UNION SELECT lower(trim(source)) FROM fetch_log UNION SELECT source FROM items),
+logged AS (SELECT lower(trim(source)) AS source, count(DISTINCT chain_id) AS chains FROM fetch_log GROUP BY 1),
+stored AS (SELECT source, count(*) AS n FROM items GROUP BY source)
+SELECT a.source, coalesce(n.software, []::VARCHAR[]) AS software,
+  a.source IN (SELECT source FROM reg) AS in_registry,
+  l.source IS NOT NULL AS in_fetch_log, s.source IS NOT NULL AS in_history,
+  coalesce(l.chains, 0)::BIGINT AS chains_requested, coalesce(s.n, 0)::BIGINT AS items
+FROM addr a LEFT JOIN names n USING (source) LEFT JOIN logged l USING (source) LEFT JOIN stored s USING (source)"""
+
+# Words of code lines that are exactly an address; equivalent to the token rule above.
+REFERRAL_SCAN_SQL = """
+WITH reg AS (SELECT software, lower(trim(source)) AS source FROM software_registry),
+names AS (SELECT source, list_sort(list(DISTINCT software)) AS software FROM reg GROUP BY source),
+lines AS (
+  SELECT repo_url, path, generate_subscripts(parts, 1) AS line_no, unnest(parts) AS line
+  FROM (SELECT repo_url, path, string_split(content, chr(10)) AS parts FROM code_files)
+),
+words AS (SELECT repo_url, path, line_no, unnest(regexp_extract_all(line, '[0-9A-Za-z_]+')) AS w FROM lines),
+found AS (
+  SELECT DISTINCT repo_url, path, CAST(line_no AS INTEGER) AS line_no, lower(w) AS address
+  FROM words WHERE regexp_full_match(w, '0x[0-9a-fA-F]{40}')
+)
+SELECT f.repo_url, f.path, f.line_no, f.address, n.software IS NOT NULL AS known,
+  coalesce(n.software, []::VARCHAR[]) AS software
+FROM found f LEFT JOIN names n ON n.source = f.address"""

@@ -77,3 +77,56 @@ def utc_timestamp(seconds) -> F.Column:
     """Epoch seconds as a timestamp rounded to the microsecond."""
     c = F.col(seconds) if isinstance(seconds, str) else seconds
     return F.timestamp_micros(F.round(c * F.lit(1000000)).cast("long"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the same results over the input tables, used by the tests.
+# The transaction text is split into literals and bare runs with the same token
+# rule, literals are re-quoted as JSON strings and the JSON reader decides.
+
+CLEAN_HISTORY_CTES = r"""
+hist_tokens AS (
+  SELECT h.*, regexp_extract_all(tx, '''[^''\\]*(?:\\.[^''\\]*)*''|"[^"\\]*(?:\\.[^"\\]*)*"|[^''"]+') AS toks
+  FROM history_items h
+),
+hist_json AS (
+  SELECT *,
+    array_to_string(list_transform(toks, lambda t:
+      CASE WHEN t[1] = '''' THEN '"' || replace(replace(replace(t[2:-2], '\"', '"'), '"', '\"'), '\''', '''') || '"'
+           WHEN t[1] = '"' THEN t
+           ELSE regexp_replace(regexp_replace(regexp_replace(t, '\bNone\b', 'null', 'g'),
+                '\bTrue\b', 'true', 'g'), '\bFalse\b', 'false', 'g')
+      END), '') AS j,
+    length(array_to_string(toks, '')) = length(tx) AS balanced
+  FROM hist_tokens
+),
+hist_ok AS (
+  SELECT *, tx IS NULL OR coalesce(balanced AND starts_with(trim(tx), '{') AND ends_with(trim(tx), '}')
+            AND CASE WHEN json_valid(j) THEN json_type(j) = 'OBJECT' ELSE false END, false) AS ok
+  FROM hist_json
+),
+hist_fields AS (
+  SELECT *,
+    CASE WHEN ok AND tx IS NOT NULL THEN json_extract_string(j, '$.from_addr') END AS fa,
+    CASE WHEN ok AND tx IS NOT NULL THEN json_extract_string(j, '$.name') END AS nm,
+    CASE WHEN ok AND tx IS NOT NULL THEN json_extract_string(j, '$.params[0]') END AS p0
+  FROM hist_ok
+),
+decoded_items AS (
+  SELECT lower(trim(source)) AS source, chain_id, tx_hash, time_at, project_id, usd_value, fetched_at, request_id,
+    CASE WHEN regexp_full_match(lower(trim(fa)), '0x[0-9a-f]{40}') THEN lower(trim(fa)) END AS wallet,
+    CASE WHEN tx IS NOT NULL AND ok THEN CASE WHEN nm IS NULL OR nm = '' THEN 'blank' ELSE nm END END AS action,
+    ok AS tx_ok, tx IS NULL AS tx_null,
+    CASE WHEN regexp_full_match(lower(trim(p0)), '0x[0-9a-f]{40}') THEN lower(trim(p0)) END AS param0
+  FROM hist_fields
+),
+items_all AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY source, chain_id, tx_hash ORDER BY fetched_at, request_id) AS rn
+    FROM decoded_items) WHERE rn = 1
+),
+items AS (
+  SELECT source, chain_id, tx_hash, time_at, wallet, action, project_id, usd_value, tx_ok FROM items_all
+)"""
+
+HISTORY_LOAD_SQL = "WITH " + CLEAN_HISTORY_CTES + "\nSELECT * FROM items"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import addresses
-from .history import decode_items
+from .history import CLEAN_HISTORY_CTES, decode_items
 
 PAGE_SIZE = 20
 RAW_HISTORY_COLUMNS = [
@@ -151,3 +151,53 @@ def snapshot_table(snapshot: DataFrame) -> DataFrame:
 def snapshot_rejects(snapshot: DataFrame) -> DataFrame:
     """Snapshot rows without a valid sender, as read."""
     return snapshot.where(addresses.clean("sender_wallet").isNull())
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the same results, used by the tests.
+
+LAST_REQUEST_CTE = """
+last_req AS (
+  SELECT source, chain_id, request_id AS last_request, status AS last_status, start_time AS last_start,
+    coalesce(status = 200 AND n_items < 20, false) AS complete
+  FROM (SELECT *, row_number() OVER (PARTITION BY source, chain_id ORDER BY requested_at DESC, request_id DESC) AS rn
+        FROM fetch_log) WHERE rn = 1
+)"""
+
+FETCH_AUDIT_SQL = "WITH " + LAST_REQUEST_CTE + """,
+stored AS (SELECT request_id, count(*) AS stored FROM history_items GROUP BY request_id),
+per AS (
+  SELECT f.source, f.chain_id, count(*) AS requests, count_if(status <> 200) AS errors,
+    count(DISTINCT run_no) AS runs,
+    coalesce(sum(n_items) FILTER (WHERE status = 200), 0)::BIGINT AS items_logged,
+    coalesce(sum(stored), 0)::BIGINT AS items_stored,
+    count_if(status = 200 AND coalesce(n_items, 0) <> coalesce(stored, 0)) AS mismatched_requests
+  FROM fetch_log f LEFT JOIN stored USING (request_id) GROUP BY f.source, f.chain_id
+)
+SELECT p.*, l.complete, l.complete AND p.items_logged = 0 AS empty
+FROM per p JOIN last_req l USING (source, chain_id)"""
+
+HISTORY_RESUME_PLAN_SQL = "WITH " + LAST_REQUEST_CTE + """
+SELECT source, chain_id, last_status,
+  CASE WHEN last_status <> 200 THEN last_start
+       ELSE (SELECT CAST(floor(min(time_at)) AS BIGINT) FROM history_items h WHERE h.request_id = l.last_request)
+  END AS resume_from
+FROM last_req l WHERE NOT complete"""
+
+HISTORY_QUALITY_SQL = "WITH " + CLEAN_HISTORY_CTES + """,
+distinct_rows AS (
+  SELECT lower(trim(source)) AS source, chain_id, tx_hash, count(*) AS n FROM (SELECT DISTINCT * FROM history_items)
+  GROUP BY ALL
+),
+per_item AS (
+  SELECT source, chain_id, tx_hash, count(*) AS rows, count(DISTINCT request_id) AS requests,
+    count_if(tx_null) AS null_tx, count_if(NOT tx_null AND NOT tx_ok) AS unreadable,
+    count_if(NOT tx_null AND tx_ok AND wallet IS NULL) AS no_wallet, count_if(wallet = source) AS self_rows
+  FROM decoded_items GROUP BY ALL
+)
+SELECT p.source, p.chain_id, sum(rows)::BIGINT AS raw_rows, count(*) AS items,
+  sum(rows - d.n)::BIGINT AS exact_repeats, count_if(requests > 1) AS refetched,
+  sum(null_tx)::BIGINT AS null_tx, sum(unreadable)::BIGINT AS unreadable_tx,
+  sum(no_wallet)::BIGINT AS no_wallet, sum(self_rows)::BIGINT AS self_rows
+FROM per_item p JOIN distinct_rows d USING (source, chain_id, tx_hash)
+GROUP BY p.source, p.chain_id"""

@@ -11,8 +11,8 @@ from pyspark.sql.window import Window
 
 from ..functions import addresses, txrecord
 from .common import unpivot_counts
-from .history import SWAP_ACTIONS, utc_day, utc_timestamp, wallet_items
-from .screening import ALLOWED_ACTIONS, OPTIONAL_ACTIONS
+from .history import CLEAN_HISTORY_CTES, SWAP_ACTIONS, utc_day, utc_timestamp, wallet_items
+from .screening import ALLOWED_ACTIONS, OPTIONAL_ACTIONS, SCREENING_CTES
 
 # Shares of the balance summary are of wallets strictly above these amounts.
 BALANCE_MARKS = (500, 1000)
@@ -262,3 +262,117 @@ def tx_sender_values(raw_items: DataFrame) -> DataFrame:
     """``value`` column for the ``from_addr`` of raw items; null when tx is null or unreadable."""
     d = txrecord.decode(F.col("tx"))
     return raw_items.select(F.when(d["ok"], d["from_addr"]).alias("value"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the same results, used by the tests.
+
+_HAS_VALUE = "(usd_value IS NOT NULL AND NOT isnan(usd_value))"
+
+CHAIN_ACTIVITY_SQL = "WITH " + CLEAN_HISTORY_CTES + """
+SELECT source, chain_id, count(*) AS items, count(DISTINCT wallet) AS wallets,
+  min(time_at) AS first_time, max(time_at) AS last_time
+FROM items GROUP BY source, chain_id"""
+
+DAILY_ACTIVITY_SQL = "WITH " + CLEAN_HISTORY_CTES + """
+SELECT source, DATE '1970-01-01' + CAST(floor(time_at / 86400) AS INTEGER) AS day,
+  count(*) AS items, count(DISTINCT wallet) AS wallets
+FROM items GROUP BY ALL"""
+
+WALLET_TIMELINE_SQL = "WITH " + CLEAN_HISTORY_CTES + """
+SELECT wallet,
+  make_timestamp(CAST(round(min(time_at) * 1000000) AS BIGINT)) AT TIME ZONE 'UTC' AS first_at,
+  make_timestamp(CAST(round(max(time_at) * 1000000) AS BIGINT)) AT TIME ZONE 'UTC' AS last_at,
+  count(DISTINCT CAST(floor(time_at / 86400) AS INTEGER)) AS active_days,
+  list_sort(list(DISTINCT chain_id)) AS chains, count(DISTINCT source) AS sources
+FROM items WHERE wallet IS NOT NULL GROUP BY wallet"""
+
+SELF_REFERRALS_SQL = "WITH " + CLEAN_HISTORY_CTES + """
+SELECT source, count(*) AS items, list_sort(list(DISTINCT chain_id)) AS chains
+FROM items WHERE wallet = source GROUP BY source"""
+
+VALUE_COVERAGE_SQL = "WITH " + CLEAN_HISTORY_CTES + f"""
+SELECT source, count(*) AS items, count_if({_HAS_VALUE}) AS with_value,
+  count_if({_HAS_VALUE})::DOUBLE / count(*) AS share
+FROM items WHERE wallet IS NOT NULL GROUP BY GROUPING SETS ((source), ())"""
+
+ACTION_CATALOG_SQL = "WITH " + CLEAN_HISTORY_CTES + """
+SELECT action, count(DISTINCT wallet) AS wallets, count(*) AS items
+FROM items WHERE wallet IS NOT NULL GROUP BY action"""
+
+ACTION_ORIGINS_SQL = "WITH " + CLEAN_HISTORY_CTES + """,
+names AS (SELECT lower(trim(source)) AS source, list_sort(list(DISTINCT software)) AS software
+          FROM software_registry GROUP BY 1),
+per AS (
+  SELECT action, chain_id, source, project_id, count(*) AS items, count(DISTINCT wallet) AS wallets
+  FROM items WHERE wallet IS NOT NULL AND action IN ('0', 'blank') GROUP BY ALL
+)
+SELECT action, chain_id, source, project_id, coalesce(n.software, []::VARCHAR[]) AS software, items, wallets
+FROM per LEFT JOIN names n USING (source)"""
+
+INTERACTION_DISTRIBUTION_SQL = "WITH " + SCREENING_CTES + """
+SELECT interactions, count(*) AS wallets FROM per_wallet GROUP BY interactions"""
+
+TOP_WALLETS_SQL = "WITH " + SCREENING_CTES + """
+SELECT CAST(row_number() OVER (ORDER BY interactions DESC, wallet) AS INTEGER) AS rank, wallet, interactions
+FROM per_wallet QUALIFY rank <= 100"""
+
+BALANCE_SUMMARY_SQL = "WITH " + SCREENING_CTES + """,
+richest AS (SELECT wallet, transactions FROM short WHERE balance IS NOT NULL ORDER BY balance DESC, wallet LIMIT 1)
+SELECT count(*) AS wallets, count(balance) AS with_balance, avg(balance::DOUBLE) AS mean_balance,
+  max(balance) AS max_balance, (SELECT wallet FROM richest) AS richest_wallet,
+  (SELECT transactions FROM richest) AS richest_transactions,
+  CASE WHEN count(balance) = 0 THEN NULL ELSE count_if(balance > 500)::DOUBLE / count(balance) END AS share_over_500,
+  CASE WHEN count(balance) = 0 THEN NULL ELSE count_if(balance > 1000)::DOUBLE / count(balance) END AS share_over_1000
+FROM short"""
+
+VALUE_SUMMARY_SQL = "WITH " + SCREENING_CTES + f"""
+SELECT wallet, count(*) AS items, count(v) AS with_value, avg(v) AS avg_usd, max(v) AS max_usd
+FROM (SELECT wallet, CASE WHEN {_HAS_VALUE} THEN usd_value END AS v FROM items
+      WHERE wallet IN (SELECT wallet FROM short))
+GROUP BY wallet"""
+
+PROJECT_EVIDENCE_SQL = "WITH " + SCREENING_CTES + """
+SELECT CASE len(projects) WHEN 0 THEN 'none' WHEN 1 THEN 'one' ELSE 'several' END AS project_group,
+  count(*) AS wallets, min(interactions) AS min_interactions, avg(interactions) AS avg_interactions,
+  count(balance) AS with_balance, avg(balance::DOUBLE) AS avg_balance
+FROM short WHERE list_has_any(actions, ['swap', 'swapCompact', 'onChainSwaps', 'blank'])
+GROUP BY 1"""
+
+OPTIONAL_ACTION_EFFECT_SQL = "WITH " + SCREENING_CTES + """
+SELECT o.action, count(s.wallet) AS wallets,
+  count_if(NOT list_has_any(s.actions, ['mint', 'safeMint', 'swap', 'swapCompact', 'onChainSwaps'])) AS only_optional
+FROM (VALUES ('0'), ('blank')) o(action) LEFT JOIN short s ON list_contains(s.actions, o.action)
+GROUP BY o.action"""
+
+SNAPSHOT_ACTIVITY_SQL = """
+SELECT lower(trim(sender_wallet)) AS wallet, count(*) AS transactions, count(DISTINCT snap_tx) AS distinct_tx,
+  min(sent_at) AS first_sent, max(sent_at) AS last_sent, count(DISTINCT destination_chain) AS destinations,
+  sum(CASE WHEN amount_usd IS NOT NULL AND NOT isnan(amount_usd) THEN amount_usd END) AS amount_usd
+FROM snapshot WHERE regexp_full_match(lower(trim(sender_wallet)), '0x[0-9a-f]{40}')
+GROUP BY 1"""
+
+
+def _quality_block(table: str, column: str, source: str) -> str:
+    valid = "(v IS NOT NULL AND v <> '' AND regexp_full_match(lower(trim(v)), '0x[0-9a-f]{40}'))"
+    return f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS rows,
+  count_if(v IS NULL OR v = '') AS missing,
+  count_if(v IS NOT NULL AND v <> '' AND NOT regexp_full_match(lower(trim(v)), '0x[0-9a-f]{{40}}')) AS invalid,
+  count_if({valid} AND trim(v) <> v) AS padded,
+  count_if({valid} AND trim(v) = v AND lower(v) <> v) AS not_lower,
+  count(DISTINCT CASE WHEN {valid} THEN lower(trim(v)) END) AS distinct_valid
+FROM ({source})"""
+
+
+ADDRESS_QUALITY_SQL = "WITH " + CLEAN_HISTORY_CTES + "\n" + "\nUNION ALL".join(
+    [
+        _quality_block("history_items", "source", "SELECT source AS v FROM history_items"),
+        _quality_block("history_items", "tx.from_addr", "SELECT fa AS v FROM hist_fields"),
+        _quality_block("blacklist", "wallet", "SELECT wallet AS v FROM blacklist"),
+        _quality_block("snapshot", "sender_wallet", "SELECT sender_wallet AS v FROM snapshot"),
+        _quality_block("balances", "wallet", "SELECT wallet AS v FROM balances"),
+        _quality_block("wallet_labels", "wallet", "SELECT wallet AS v FROM wallet_labels"),
+        _quality_block("software_registry", "source", "SELECT source AS v FROM software_registry"),
+    ]
+)

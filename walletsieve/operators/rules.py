@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .common import row_count_at_most, unpivot_counts
+from .screening import SCREENING_CTES
 
 RULE_MAP_LIMIT = 10_000
 
@@ -102,3 +103,42 @@ def action_threshold_sweep(profile: DataFrame, thresholds=ACTION_THRESHOLDS) ->
         *[F.count_if(F.col("interactions") >= t).alias(f"t{t}") for t in thresholds]
     )
     return unpivot_counts(counts, [(t, f"t{t}") for t in thresholds], "threshold", "wallets", "int")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the same results, used by the tests.
+
+RULES_CTES = SCREENING_CTES + """,
+won AS (
+  SELECT action, max(rule_no) AS rule_no,
+    arg_max_null(CASE WHEN isnan(min_interactions) THEN NULL ELSE min_interactions END, rule_no) AS min_interactions
+  FROM (SELECT CASE WHEN action = '' THEN 'blank' ELSE action END AS action, rule_no, min_interactions
+        FROM action_rules WHERE action IS NOT NULL AND rule_no IS NOT NULL)
+  GROUP BY action
+)"""
+
+MATCHING_WALLETS_SQL = "WITH " + RULES_CTES + """
+SELECT wallet FROM profile p
+WHERE EXISTS (SELECT 1 FROM won w WHERE list_contains(p.actions, w.action) AND p.interactions >= w.min_interactions)"""
+
+RULE_IMPACT_SQL = "WITH " + RULES_CTES + """,
+hits AS (
+  SELECT p.wallet, w.action, coalesce(p.interactions >= w.min_interactions, false) AS admits
+  FROM (SELECT wallet, interactions, unnest(actions) AS action FROM profile) p JOIN won w USING (action)
+),
+n_admitting AS (SELECT wallet, count_if(admits) AS n FROM hits GROUP BY wallet)
+SELECT w.action, w.rule_no, w.min_interactions, count(h.wallet) AS with_action,
+  coalesce(count_if(h.admits), 0) AS admitted, coalesce(count_if(h.admits AND a.n = 1), 0) AS only_this
+FROM won w LEFT JOIN hits h USING (action) LEFT JOIN n_admitting a USING (wallet)
+GROUP BY w.action, w.rule_no, w.min_interactions"""
+
+ACTION_THRESHOLD_SWEEP_SQL = "WITH " + SCREENING_CTES + """
+SELECT action, CAST(t.threshold AS INTEGER) AS threshold, count_if(interactions >= t.threshold) AS wallets
+FROM (SELECT interactions, unnest(actions) AS action FROM per_wallet) a,
+     (VALUES (1), (2), (3), (5), (10), (20)) t(threshold)
+GROUP BY action, t.threshold"""
+
+THRESHOLD_SWEEP_SQL = "WITH " + SCREENING_CTES + """
+SELECT CAST(t.threshold AS INTEGER) AS threshold, count(s.wallet) AS wallets
+FROM (VALUES (1), (2), (3), (10), (20)) t(threshold) LEFT JOIN short s ON s.interactions >= t.threshold
+GROUP BY t.threshold"""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import addresses
-from .history import SWAP_ACTIONS, wallet_items
+from .history import CLEAN_HISTORY_CTES, SWAP_ACTIONS, wallet_items
 
 # Actions that trace a wallet back to a tool, as reviewed.
 ALLOWED_ACTIONS = ["mint", "safeMint", "swap", "swapCompact", "onChainSwaps"]
@@ -196,3 +196,89 @@ def source_shortlists(
 def merged_shortlist(per_source: DataFrame) -> DataFrame:
     """One row per wallet kept under any source, with the sorted sources that kept it."""
     return per_source.groupBy("wallet").agg(F.array_sort(F.collect_set("source")).alias("sources"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the same results, built on the clean history CTEs.
+
+ADDRESS_RE = "'0x[0-9a-f]{40}'"
+
+SCREENING_CTES = CLEAN_HISTORY_CTES + rf""",
+listed AS (
+  SELECT DISTINCT lower(trim(wallet)) AS wallet FROM blacklist
+  WHERE regexp_full_match(lower(trim(wallet)), {ADDRESS_RE})
+),
+snap AS (
+  SELECT lower(trim(sender_wallet)) AS wallet, count(*) AS transactions FROM snapshot
+  WHERE regexp_full_match(lower(trim(sender_wallet)), {ADDRESS_RE}) GROUP BY 1
+),
+bal AS (
+  SELECT wallet, balance_usd AS balance FROM (
+    SELECT lower(trim(wallet)) AS wallet, balance_usd,
+      row_number() OVER (PARTITION BY lower(trim(wallet)) ORDER BY scraped_at DESC, balance_usd DESC NULLS LAST) AS rn
+    FROM balances) WHERE rn = 1
+),
+lab AS (
+  SELECT wallet, label FROM (
+    SELECT lower(trim(wallet)) AS wallet, nullif(regexp_replace(label, '^\s+|\s+$', '', 'g'), '') AS label,
+      row_number() OVER (PARTITION BY lower(trim(wallet))
+        ORDER BY scraped_at DESC, nullif(regexp_replace(label, '^\s+|\s+$', '', 'g'), '') ASC NULLS LAST) AS rn
+    FROM wallet_labels) WHERE rn = 1
+),
+per_wallet AS (
+  SELECT wallet, list_sort(list(DISTINCT action)) AS actions, count(*) AS interactions,
+    coalesce(list_sort(list(DISTINCT project_id) FILTER (WHERE project_id IS NOT NULL
+      AND action IN ('swap', 'swapCompact', 'onChainSwaps', 'blank'))), []::VARCHAR[]) AS projects
+  FROM items WHERE wallet IS NOT NULL GROUP BY wallet
+),
+profile AS (
+  SELECT p.wallet, p.actions, p.interactions, p.projects, coalesce(s.transactions, 0)::BIGINT AS transactions,
+    b.balance, l.label, CASE WHEN x.wallet IS NULL THEN 'none' ELSE 'listed' END AS blacklist
+  FROM per_wallet p LEFT JOIN snap s USING (wallet) LEFT JOIN listed x USING (wallet)
+    LEFT JOIN bal b USING (wallet) LEFT JOIN lab l USING (wallet)
+),
+short AS (
+  SELECT * FROM profile WHERE transactions > 0 AND blacklist = 'none'
+    AND list_has_any(actions, ['mint', 'safeMint', 'swap', 'swapCompact', 'onChainSwaps', '0', 'blank'])
+)"""
+
+CANDIDATE_WALLETS_SQL = "WITH " + SCREENING_CTES + """
+SELECT p.wallet, p.actions, s.transactions FROM per_wallet p JOIN snap s USING (wallet)
+WHERE p.wallet NOT IN (SELECT wallet FROM listed)"""
+
+WALLET_PROFILE_SQL = "WITH " + SCREENING_CTES + "\nSELECT * FROM profile"
+
+REPORTED_WALLETS_SQL = "WITH " + SCREENING_CTES + "\nSELECT wallet, actions, interactions, transactions, balance FROM short"
+
+PROFILE_CUTOFFS_SQL = "WITH " + SCREENING_CTES + """
+SELECT wallet, balance, interactions FROM short WHERE coalesce(balance <= 1000, false) AND interactions >= 2"""
+
+BLACKLIST_LOAD_SQL = rf"""
+SELECT lower(trim(wallet)) AS wallet, list_sort(list(DISTINCT list_name)) AS lists, count(*) AS listings
+FROM blacklist WHERE regexp_full_match(lower(trim(wallet)), {ADDRESS_RE}) GROUP BY 1"""
+
+SNAPSHOT_LOAD_SQL = rf"""
+SELECT snap_tx, lower(trim(sender_wallet)) AS sender_wallet, source_chain, destination_chain, project, sent_at, amount_usd
+FROM snapshot WHERE regexp_full_match(lower(trim(sender_wallet)), {ADDRESS_RE})"""
+
+BALANCE_LATEST_SQL = r"""
+SELECT wallet, arg_max_null(balance_usd, (scraped_at, balance_usd IS NOT NULL, balance_usd)) AS balance_usd,
+  max(scraped_at) AS scraped_at, count(DISTINCT scraped_at) AS scrapes
+FROM (SELECT lower(trim(wallet)) AS wallet, balance_usd, scraped_at FROM balances) GROUP BY wallet"""
+
+LABEL_LATEST_SQL = r"""
+SELECT wallet, label, scraped_at FROM (
+  SELECT lower(trim(wallet)) AS wallet, nullif(regexp_replace(label, '^\s+|\s+$', '', 'g'), '') AS label, scraped_at,
+    row_number() OVER (PARTITION BY lower(trim(wallet))
+      ORDER BY scraped_at DESC, nullif(regexp_replace(label, '^\s+|\s+$', '', 'g'), '') ASC NULLS LAST) AS rn
+  FROM wallet_labels) WHERE rn = 1"""
+
+MERGED_SHORTLIST_SQL = "WITH " + SCREENING_CTES + """,
+per_source AS (
+  SELECT wallet, source, list(DISTINCT action) AS actions FROM items WHERE wallet IS NOT NULL GROUP BY wallet, source
+)
+SELECT wallet, list_sort(list(DISTINCT source)) AS sources
+FROM per_source JOIN profile USING (wallet)
+WHERE transactions > 0 AND blacklist = 'none'
+  AND list_has_any(per_source.actions, ['mint', 'safeMint', 'swap', 'swapCompact', 'onChainSwaps', '0', 'blank'])
+GROUP BY wallet"""
