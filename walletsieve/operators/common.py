@@ -24,3 +24,12 @@ def unpivot_counts(df: DataFrame, names_and_values, name_col: str, value_col: st
         *[F.struct(F.lit(n).cast(name_type).alias(name_col), F.col(v).cast("long").alias(value_col)) for n, v in names_and_values]
     )
     return df.select(*ids, F.inline(pairs))
+
+
+def checkpoint_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the session's checkpoint folder and cut its lineage.
+
+    Iterative operators call this once per round; the checkpoint folder is the
+    shared folder the cluster names in ``spark.checkpoint.dir``.
+    """
+    return df.checkpoint(eager=True)

@@ -23,14 +23,12 @@ SWAP_ACTIONS = ["swap", "swapCompact", "onChainSwaps", "blank"]
 TRANSFER_ACTIONS = ["relay", "bridge"]
 
 
-def decode_items(raw: DataFrame, with_recipient: bool = False) -> DataFrame:
+def decode_items(raw: DataFrame, with_recipient: bool = False, normalize_source: bool = True) -> DataFrame:
     """Raw items plus ``source`` normalised, ``wallet``, ``action``, ``tx_ok`` (and ``recipient``)."""
-    d = txrecord.decode(F.col("tx"))
-    cols = {
-        "source": addresses.normalize("source"),
-        "_d": d,
-    }
-    out = raw.withColumns(cols).withColumns(
+    out = raw.withColumn("_d", txrecord.decode(F.col("tx")))
+    if normalize_source:
+        out = out.withColumn("source", addresses.normalize("source"))
+    out = out.withColumns(
         {
             "wallet": txrecord.wallet_of(F.col("_d")),
             "action": txrecord.action_of(F.col("tx"), F.col("_d")),
@@ -45,9 +43,24 @@ def decode_items(raw: DataFrame, with_recipient: bool = False) -> DataFrame:
     return out.drop("_d")
 
 
+def _spread_small_input(raw: DataFrame) -> DataFrame:
+    """Hash-partition raw rows by item key when the scan gives fewer tasks than cores.
+
+    Decoding is CPU-bound; a small input read as one or two file splits would
+    decode on one or two cores.  Partitioning by the item key also satisfies the
+    de-duplication that follows, so the plan still has a single exchange.  Large
+    inputs already scan in many tasks and keep the decode-then-shuffle plan.
+    """
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    normalized = raw.withColumn("source", addresses.normalize("source"))
+    if raw.rdd.getNumPartitions() >= cores:
+        return normalized
+    return normalized.repartition(cores, *ITEM_KEY)
+
+
 def clean_items(raw: DataFrame, with_recipient: bool = False) -> DataFrame:
     """One row per item (see module doc) with the ``history_load`` columns."""
-    decoded = decode_items(raw, with_recipient)
+    decoded = decode_items(_spread_small_input(raw), with_recipient, normalize_source=False)
     carried = ["time_at", "wallet", "action", "project_id", "usd_value", "tx_ok"]
     if with_recipient:
         carried.append("recipient")

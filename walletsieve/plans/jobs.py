@@ -10,7 +10,7 @@ caller's actions do not recompute the plan.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import attribution, history, ingest, reports, rules, screening
+from ..operators import attribution, graph, history, ingest, reports, rules, screening, sketches
 from ..sources.tables import Inputs
 from . import workspace
 
@@ -303,3 +303,55 @@ def history_resume_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 def history_quality(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.history_quality(Inputs(spark, folder).history_items)
+
+
+# ---------------------------------------------------------------- transfer graph
+
+
+def _links(t: Inputs) -> DataFrame:
+    return graph.transfer_links(history.clean_items(t.history_items, with_recipient=True))
+
+
+def wallet_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.connected_components(_links(Inputs(spark, folder)))
+
+
+def cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
+    t = Inputs(spark, folder)
+    items = _items(t)
+    clusters = graph.connected_components(_links(t))
+    senders = history.wallet_items(items).select("wallet").distinct()
+    candidates = screening.candidate_wallets(items, t.blacklist, t.snapshot).select("wallet")
+    listed = screening.blacklisted_wallets(t.blacklist)
+    return graph.cluster_summary(clusters, senders, candidates, listed)
+
+
+def cluster_blacklist_spread(spark: SparkSession, folder: str) -> DataFrame:
+    t = Inputs(spark, folder)
+    clusters = graph.connected_components(_links(t))
+    candidates = screening.candidate_wallets(_items(t), t.blacklist, t.snapshot).select("wallet")
+    return graph.blacklist_spread(clusters, candidates, screening.blacklisted_wallets(t.blacklist))
+
+
+def recipient_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.pagerank(_links(Inputs(spark, folder)))
+
+
+# ---------------------------------------------------------------- sketches
+
+
+def approx_distinct_wallets(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_wallets(_items(Inputs(spark, folder)))
+
+
+def approx_balance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_balance_quantiles(_shortlist(Inputs(spark, folder)))
+
+
+def approx_heavy_senders(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.heavy_senders(_items(Inputs(spark, folder)))
+
+
+def approx_software_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    t = Inputs(spark, folder)
+    return sketches.approx_overlap(attribution.attributed_wallets(_items(t), t.software_registry))

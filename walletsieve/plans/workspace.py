@@ -55,11 +55,6 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def checkpoint_lineage(df: DataFrame) -> DataFrame:
-    """Cut the lineage of an iterative result into the shared checkpoint folder."""
-    return df.checkpoint(eager=True)
-
-
 class Stages:
     """Stage bookkeeping for a restartable run in ``run_dir``.
 
