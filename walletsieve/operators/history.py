@@ -143,3 +143,12 @@ items AS (
 )"""
 
 HISTORY_LOAD_SQL = "WITH " + CLEAN_HISTORY_CTES + "\nSELECT * FROM items"
+
+# The raw table itself, for jobs that write it out and read it back unchanged.
+RAW_HISTORY_SQL = """
+SELECT tx_hash, source, chain_id, time_at, cate_id, project_id, tx, usd_value, request_id, fetched_at
+FROM history_items"""
+
+# Raw rows without the fetch time, as history pages carry them.
+FLAT_HISTORY_SQL = """
+SELECT tx_hash, source, chain_id, time_at, cate_id, project_id, tx, usd_value, request_id FROM history_items"""

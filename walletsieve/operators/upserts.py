@@ -87,3 +87,40 @@ def upsert_balances(spark: SparkSession, batch: DataFrame, path: str) -> str:
         "wallet", "balance_usd", "scraped_at", F.coalesce("scrapes", F.lit(0)).cast("long").alias("scrapes")
     )
     return table.commit(merged)
+
+
+class ItemTable:
+    """The clean history as a set of immutable batch folders named in a log.
+
+    A merge writes the batch's new items to a fresh folder and then appends the
+    folder to the log; readers see only logged folders.  A stopped merge leaves
+    an unlogged folder that nothing reads, and rerunning the batch finds every
+    item already logged and adds nothing twice.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.log = f"{self.path}/_log"
+
+    def folders(self):
+        try:
+            rows = self.spark.read.schema("batch string, folder string").json(self.log).collect()
+        except AnalysisException:
+            return []
+        return sorted({r.folder for r in rows})
+
+    def read(self):
+        folders = self.folders()
+        return self.spark.read.parquet(*folders) if folders else None
+
+    def merge(self, items: DataFrame, batch: str, key) -> str:
+        """Insert the rows of ``items`` whose ``key`` is not in the table yet."""
+        current = self.read()
+        new = items if current is None else items.join(current.select(*key), list(key), "left_anti")
+        folder = f"{self.path}/batch-{batch}-{uuid.uuid4().hex[:8]}"
+        new.write.mode("errorifexists").parquet(folder)
+        self.spark.createDataFrame([(batch, folder)], "batch string, folder string").coalesce(1).write.mode(
+            "append"
+        ).json(self.log)
+        return folder

@@ -7,6 +7,8 @@ under the shared workspace first and return the written table read back, so the
 caller's actions do not recompute the plan.
 """
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -355,3 +357,61 @@ def approx_heavy_senders(spark: SparkSession, folder: str) -> DataFrame:
 def approx_software_overlap(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
     return sketches.approx_overlap(attribution.attributed_wallets(_items(t), t.software_registry))
+
+
+# ---------------------------------------------------------------- files and incremental loads
+
+
+def history_parts_export(spark: SparkSession, folder: str, rows: int = ROWS_PER_FILE) -> DataFrame:
+    """Write the raw history as headed CSV parts per source and chain; return them read back."""
+    from ..sources import csv_parts
+
+    out = workspace.new_run_dir(spark, "history_parts_export")
+    csv_parts.write_parts(Inputs(spark, folder).history_items, f"{out}/parts", rows)
+    return csv_parts.read_written_parts(spark, f"{out}/parts")
+
+
+def history_parts_import(spark: SparkSession, parts_folder: str) -> DataFrame:
+    """Read a folder of history CSV parts whose headers differ, aligned by column name."""
+    from ..sources import csv_parts
+
+    return csv_parts.read_parts(spark, parts_folder)
+
+
+def history_flatten(spark: SparkSession, pages_folder: str) -> DataFrame:
+    """One row per item of the history pages stored as JSON lines in ``pages_folder``."""
+    from ..sources import pages
+
+    return pages.flatten(pages.read_pages(spark, pages_folder))
+
+
+# Rows fetched before this instant form the first table; later ones arrive as daily batches.
+UPSERT_CUTOFF = "2024-05-12 00:00:00"
+
+
+def merge_history(spark: SparkSession, raw: DataFrame, path: str, cutoff: str = UPSERT_CUTOFF) -> DataFrame:
+    """Build the clean history from rows fetched before ``cutoff``, then merge later rows day by day.
+
+    Each batch is decoded and de-duplicated like the full load and only items
+    whose key is new are inserted, in fetch order, so the earliest copy of every
+    item is the one kept.  Returns the merged table.
+    """
+    from ..operators.upserts import ItemTable
+
+    micros = F.unix_micros("fetched_at")
+    cut_at = datetime.datetime.fromisoformat(cutoff).replace(tzinfo=datetime.timezone.utc)
+    cut = F.lit(int(cut_at.timestamp()) * 1_000_000)
+    table = ItemTable(spark, path)
+    table.merge(history.clean_items(raw.where(micros < cut)), "initial", history.ITEM_KEY)
+    day = F.floor(micros / F.lit(86_400_000_000)).cast("long")
+    later = raw.where(micros >= cut).withColumn("_day", day)
+    days = [r._day for r in later.select("_day").distinct().orderBy("_day").collect()]
+    for d in days:
+        batch = later.where(F.col("_day") == d).drop("_day")
+        table.merge(history.clean_items(batch), f"day{d}", history.ITEM_KEY)
+    return table.read().select(*history.HISTORY_COLUMNS)
+
+
+def history_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    out = workspace.new_run_dir(spark, "history_upsert")
+    return merge_history(spark, Inputs(spark, folder).history_items, f"{out}/history")
