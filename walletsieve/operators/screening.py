@@ -282,3 +282,7 @@ FROM per_source JOIN profile USING (wallet)
 WHERE transactions > 0 AND blacklist = 'none'
   AND list_has_any(per_source.actions, ['mint', 'safeMint', 'swap', 'swapCompact', 'onChainSwaps', '0', 'blank'])
 GROUP BY wallet"""
+
+STREAM_WALLET_COUNTS_SQL = "WITH " + SCREENING_CTES + "\nSELECT wallet, interactions, actions FROM per_wallet"
+
+SNAPSHOT_COUNTS_SQL = "WITH " + SCREENING_CTES + "\nSELECT wallet, transactions FROM snap"

@@ -103,12 +103,27 @@ class ItemTable:
         self.path = path.rstrip("/")
         self.log = f"{self.path}/_log"
 
-    def folders(self):
+    def _entries(self):
         try:
-            rows = self.spark.read.schema("batch string, folder string").json(self.log).collect()
+            return self.spark.read.schema("batch string, folder string").json(self.log).collect()
         except AnalysisException:
             return []
-        return sorted({r.folder for r in rows})
+
+    def folders(self):
+        return sorted({r.folder for r in self._entries()})
+
+    def batches(self):
+        return {r.batch for r in self._entries()}
+
+    def append(self, rows: DataFrame, batch: str) -> None:
+        """Add ``rows`` as batch ``batch`` unless that batch is already logged."""
+        if batch in self.batches():
+            return
+        folder = f"{self.path}/batch-{batch}-{uuid.uuid4().hex[:8]}"
+        rows.write.mode("errorifexists").parquet(folder)
+        self.spark.createDataFrame([(batch, folder)], "batch string, folder string").coalesce(1).write.mode(
+            "append"
+        ).json(self.log)
 
     def read(self):
         folders = self.folders()
@@ -116,6 +131,8 @@ class ItemTable:
 
     def merge(self, items: DataFrame, batch: str, key) -> str:
         """Insert the rows of ``items`` whose ``key`` is not in the table yet."""
+        if batch in self.batches():
+            return None
         current = self.read()
         new = items if current is None else items.join(current.select(*key), list(key), "left_anti")
         folder = f"{self.path}/batch-{batch}-{uuid.uuid4().hex[:8]}"
