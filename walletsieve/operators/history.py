@@ -58,15 +58,22 @@ def _spread_small_input(raw: DataFrame) -> DataFrame:
     return normalized.repartition(cores, *ITEM_KEY)
 
 
-def clean_items(raw: DataFrame, with_recipient: bool = False) -> DataFrame:
-    """One row per item (see module doc) with the ``history_load`` columns."""
+def clean_items(raw: DataFrame, with_recipient: bool = False, with_fetch_order: bool = False) -> DataFrame:
+    """One row per item (see module doc) with the ``history_load`` columns.
+
+    ``with_fetch_order`` keeps the chosen copy's ``fetched_at`` and
+    ``request_id``, which incremental loads compare against later copies.
+    """
     decoded = decode_items(_spread_small_input(raw), with_recipient, normalize_source=False)
     carried = ["time_at", "wallet", "action", "project_id", "usd_value", "tx_ok"]
     if with_recipient:
         carried.append("recipient")
+    if with_fetch_order:
+        carried += ["fetched_at", "request_id"]
     first = F.min_by(F.struct(*carried), F.struct("fetched_at", "request_id")).alias("first")
     out = decoded.groupBy(*ITEM_KEY).agg(first).select(*ITEM_KEY, "first.*")
-    return out.select(*HISTORY_COLUMNS, *(["recipient"] if with_recipient else []))
+    extra = (["recipient"] if with_recipient else []) + (["fetched_at", "request_id"] if with_fetch_order else [])
+    return out.select(*HISTORY_COLUMNS, *extra)
 
 
 def unreadable_items(raw: DataFrame) -> DataFrame:

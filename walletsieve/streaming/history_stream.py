@@ -1,19 +1,20 @@
 """Loading history items continuously, with running per-wallet and per-day counts.
 
-History rows arrive in download order.  Each micro-batch is handled in
-``foreachBatch``: the batch is decoded and de-duplicated like a full load (the
-copy fetched first wins), then only items whose key is not yet in the clean
-table are inserted.  Exactly those new items update the running tables:
-
-* per wallet: interactions and the sorted set of actions;
-* per (source, UTC day): items and distinct wallets, where a wallet-day is
-  counted once through a table of wallet-days already seen.
-
-No watermark drops anything: a chain fetched again days later only repeats
-items, which the key check ignores.  Every table is a set of batch folders
-named in a log, and a batch id already in a table's log is skipped, so a
-restart that replays a batch adds nothing twice.  The streaming checkpoint
-records which input has been read.
+Each micro-batch is handled in ``foreachBatch``.  The batch is decoded and
+de-duplicated like a full load (the copy fetched first wins), and a batch item
+is inserted when the table holds no copy of it or only a copy fetched later;
+the table's item is always its earliest-fetched copy, so the final table equals
+a batch load however rows are split into batches or ordered across them.
+
+The running counts are signed deltas derived from exactly those insertions: a
+new item adds one to its (wallet, action) and (source, day, wallet); an item
+replaced by an earlier copy first takes one away from the values it had.
+Interactions, action sets, items per day and distinct wallets per day are sums
+of the deltas, so nothing is counted twice and a replaced copy leaves no trace.
+
+Every table is a set of batch folders named in a log, and a batch id already in
+a table's log is skipped, so a restart that replays a batch adds nothing twice.
+The streaming checkpoint records which input files have been read.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from ..operators import history
 from ..operators.upserts import ItemTable
 from ..sources.tables import SCHEMAS
 
+ORDER = ["fetched_at", "request_id"]
+
 
 def history_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """Stream the ``history_items`` files of ``folder`` in file order."""
@@ -34,12 +37,11 @@ def history_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -
     )
 
 
-def _latest(table: ItemTable, key) -> DataFrame:
-    rows = table.read()
-    if rows is None:
-        return None
-    w = F.max_by(F.struct(*[c for c in rows.columns if c not in key and c != "batch"]), "batch")
-    return rows.groupBy(*key).agg(w.alias("r")).select(*key, "r.*")
+def _earliest(rows: DataFrame) -> DataFrame:
+    """Per item key, the copy with the smallest (fetched_at, request_id)."""
+    values = [c for c in rows.columns if c not in history.ITEM_KEY]
+    first = F.min_by(F.struct(*values), F.struct(*ORDER))
+    return rows.groupBy(*history.ITEM_KEY).agg(first.alias("r")).select(*history.ITEM_KEY, "r.*")
 
 
 class HistoryLoader:
@@ -49,86 +51,54 @@ class HistoryLoader:
         self.spark = spark
         self.items = ItemTable(spark, f"{path}/history")
         self.unreadable = ItemTable(spark, f"{path}/unreadable_tx")
-        self.wallets = ItemTable(spark, f"{path}/wallet_counts") if wallet_counts else None
-        self.wallet_days = ItemTable(spark, f"{path}/wallet_days") if daily else None
-        self.days = ItemTable(spark, f"{path}/daily") if daily else None
+        self.deltas = ItemTable(spark, f"{path}/deltas") if (wallet_counts or daily) else None
 
     def process(self, raw: DataFrame, batch_id: int) -> None:
         batch = f"{batch_id:012d}"
         raw = raw.persist()
         self.unreadable.append(history.unreadable_items(raw), batch)
-        clean = history.clean_items(raw)
         if batch not in self.items.batches():
-            self.items.merge(clean, batch, history.ITEM_KEY)
-        new = self._new_items(batch)
-        if self.wallets is not None:
-            self._update_wallets(new, batch)
-        if self.days is not None:
-            self._update_days(new, batch)
+            cand = history.clean_items(raw, with_fetch_order=True).persist()
+            current = self.items.read()
+            if current is None:
+                winners, replaced = cand, None
+            else:
+                held = _earliest(current.join(cand.select(*history.ITEM_KEY), history.ITEM_KEY, "left_semi"))
+                h = held.select(*history.ITEM_KEY, F.struct(*ORDER).alias("held_order"))
+                winners = cand.join(h, history.ITEM_KEY, "left").where(
+                    F.col("held_order").isNull() | (F.struct(*ORDER) < F.col("held_order"))
+                ).drop("held_order")
+                replaced = held.join(winners.select(*history.ITEM_KEY), history.ITEM_KEY, "left_semi")
+            if self.deltas is not None:
+                day = history.utc_day("time_at")
+                plus = winners.select("source", day.alias("day"), "wallet", "action", F.lit(1).alias("n"))
+                if replaced is not None:
+                    minus = replaced.select("source", day.alias("day"), "wallet", "action", F.lit(-1).alias("n"))
+                    plus = plus.unionByName(minus)
+                delta = plus.groupBy("source", "day", "wallet", "action").agg(F.sum("n").cast("long").alias("n"))
+                self.deltas.append(delta, batch)
+            self.items.append(winners, batch)
+            cand.unpersist()
         raw.unpersist()
 
-    def _new_items(self, batch: str) -> DataFrame:
-        entry = [r.folder for r in self.items._entries() if r.batch == batch]
-        return self.spark.read.parquet(*entry)
-
-    def _update_wallets(self, new: DataFrame, batch: str) -> None:
-        if batch in self.wallets.batches():
-            return
-        delta = history.wallet_items(new).groupBy("wallet").agg(
-            F.count(F.lit(1)).alias("d_n"), F.collect_set("action").alias("d_a")
-        )
-        current = _latest(self.wallets, ["wallet"])
-        if current is None:
-            updated = delta.select("wallet", F.col("d_n").alias("interactions"), F.array_sort("d_a").alias("actions"))
-        else:
-            updated = delta.join(current, "wallet", "left").select(
-                "wallet",
-                (F.coalesce("interactions", F.lit(0)) + F.col("d_n")).alias("interactions"),
-                F.array_sort(F.array_union(F.coalesce("actions", F.array().cast("array<string>")), "d_a")).alias(
-                    "actions"
-                ),
-            )
-        self.wallets.append(updated.withColumn("batch", F.lit(batch)), batch)
-
-    def _update_days(self, new: DataFrame, batch: str) -> None:
-        if batch in self.days.batches():
-            return
-        day = history.utc_day("time_at")
-        seen = self.wallet_days.read()
-        wd = history.wallet_items(new).select("source", day.alias("day"), "wallet").distinct()
-        if seen is not None:
-            wd = wd.join(seen.select("source", "day", "wallet"), ["source", "day", "wallet"], "left_anti")
-        self.wallet_days.append(wd, batch)
-        fresh = [r.folder for r in self.wallet_days._entries() if r.batch == batch]
-        new_wallets = self.spark.read.parquet(*fresh).groupBy("source", "day").agg(F.count(F.lit(1)).alias("d_w"))
-        delta = (
-            new.groupBy("source", day.alias("day"))
-            .agg(F.count(F.lit(1)).alias("d_i"))
-            .join(new_wallets, ["source", "day"], "left")
-            .fillna(0, ["d_w"])
-        )
-        current = _latest(self.days, ["source", "day"])
-        if current is not None:
-            delta = delta.join(current, ["source", "day"], "left")
-        else:
-            delta = delta.withColumn("items", F.lit(None).cast("long")).withColumn("wallets", F.lit(None).cast("long"))
-        updated = delta.select(
-            "source",
-            "day",
-            (F.coalesce("items", F.lit(0)) + F.col("d_i")).alias("items"),
-            (F.coalesce("wallets", F.lit(0)) + F.col("d_w")).alias("wallets"),
-        )
-        self.days.append(updated.withColumn("batch", F.lit(batch)), batch)
-
     # final views
     def history_table(self) -> DataFrame:
-        return self.items.read().select(*history.HISTORY_COLUMNS)
+        return _earliest(self.items.read()).select(*history.HISTORY_COLUMNS)
+
+    def _delta_sum(self, keys) -> DataFrame:
+        return self.deltas.read().groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") != 0)
 
     def wallet_counts(self) -> DataFrame:
-        return _latest(self.wallets, ["wallet"]).select("wallet", "interactions", "actions")
+        per_action = self._delta_sum(["wallet", "action"]).where(F.col("wallet").isNotNull())
+        return per_action.groupBy("wallet").agg(
+            F.sum("n").cast("long").alias("interactions"), F.array_sort(F.collect_list("action")).alias("actions")
+        )
 
     def daily_activity(self) -> DataFrame:
-        return _latest(self.days, ["source", "day"]).select("source", "day", "items", "wallets")
+        per_wallet = self._delta_sum(["source", "day", "wallet"])
+        return per_wallet.groupBy("source", "day").agg(
+            F.sum("n").cast("long").alias("items"), F.count("wallet").alias("wallets")
+        )
 
 
 def run_history_stream(
