@@ -423,26 +423,26 @@ def history_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def history_stream_load(spark: SparkSession, folder: str) -> DataFrame:
     from ..streaming.history_stream import run_history_stream
 
-    out = workspace.stable_run_dir(spark, "history_stream", folder)
+    out = workspace.new_run_dir(spark, "history_stream")
     return run_history_stream(spark, folder, out).history_table()
 
 
 def stream_wallet_counts(spark: SparkSession, folder: str) -> DataFrame:
     from ..streaming.history_stream import run_history_stream
 
-    out = workspace.stable_run_dir(spark, "history_stream_wallets", folder)
+    out = workspace.new_run_dir(spark, "history_stream_wallets")
     return run_history_stream(spark, folder, out, wallet_counts=True).wallet_counts()
 
 
 def stream_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     from ..streaming.history_stream import run_history_stream
 
-    out = workspace.stable_run_dir(spark, "history_stream_daily", folder)
+    out = workspace.new_run_dir(spark, "history_stream_daily")
     return run_history_stream(spark, folder, out, daily=True).daily_activity()
 
 
 def snapshot_stream_counts(spark: SparkSession, folder: str) -> DataFrame:
     from ..streaming.snapshot_stream import run_snapshot_counts
 
-    out = workspace.stable_run_dir(spark, "snapshot_stream", folder)
+    out = workspace.new_run_dir(spark, "snapshot_stream")
     return run_snapshot_counts(spark, folder, out)
