@@ -446,3 +446,19 @@ def snapshot_stream_counts(spark: SparkSession, folder: str) -> DataFrame:
 
     out = workspace.new_run_dir(spark, "snapshot_stream")
     return run_snapshot_counts(spark, folder, out)
+
+
+# ---------------------------------------------------------------- models
+
+
+def wallet_risk_score(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators import learning
+
+    return learning.risk_scores(_profile(Inputs(spark, folder)))
+
+
+def action_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators import learning
+
+    t = Inputs(spark, folder)
+    return learning.classify_actions(_items(t), t.action_review)
