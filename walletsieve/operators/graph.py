@@ -112,6 +112,7 @@ def pagerank(links: DataFrame, damping: float = DAMPING, tolerance: float = RANK
     graph; rounds run until no value changes by more than ``tolerance`` relative.
     ``ROUNDS_PER_JOB`` rounds are planned together and then checkpointed.
     """
+    links = links.where(F.col("src") != F.col("dst"))
     out_weight = links.groupBy("src").agg(F.sum("weight").alias("w_out"))
     # edges by source and values by vertex share one hash layout, so a round
     # shuffles only the aggregated inflow
