@@ -101,6 +101,7 @@ def test_risk_scores_are_probabilities(spark):
 
 
 def test_action_classifier_labels_reviewed_kinds(spark):
+    # made-up review sheet and history actions for the test
     review = spark.createDataFrame(
         [("mint", "allowed", "mint-type"), ("safeMint", "allowed", "mint-type"), ("swap", "allowed", "swap-type"),
          ("swapCompact", "allowed", "swap-type"), ("relay", "rejected", None), ("approve", "rejected", "approvals")],

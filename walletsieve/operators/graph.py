@@ -6,9 +6,9 @@ links group wallets run by one operator; PageRank over the directed links finds
 wallets that collect funds from many others.
 
 Both are iterative jobs on DataFrames.  Each round is a join and an aggregate
-with partial aggregation, and every round's result is checkpointed into the
-shared checkpoint folder, so lineage stays short and a lost executor only costs
-the current round.  Neither stops early: they run until the result is stable.
+with partial aggregation, and results are checkpointed into the shared
+checkpoint folder between rounds, so lineage stays short and a lost executor
+only costs the rounds since the last checkpoint.  Neither stops early: they run until the result is stable.
 """
 
 from pyspark.sql import DataFrame
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from .common import checkpoint_lineage
 from .history import wallet_items
 
-# PageRank damping and the L1 change between rounds at which ranks are final.
+# PageRank damping and the largest relative change between rounds at which ranks are final.
 DAMPING = 0.85
 RANK_TOLERANCE = 1e-12
 # Rounds planned as one Spark job between checkpoints.
