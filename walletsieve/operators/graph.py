@@ -14,6 +14,7 @@ only costs the rounds since the last checkpoint.  Neither stops early: they run
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..plans.workspace import stored
 from .common import checkpoint_lineage
 from .history import wallet_items
 
@@ -34,38 +35,45 @@ def transfer_links(items_with_recipient: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """``wallet, cluster, size`` for every address in a component of two or more.
+def component_labels(links: DataFrame) -> DataFrame:
+    """``v, label`` for every end of the links ``a, b``; the label is the smallest vertex reachable.
 
-    The cluster id is the smallest address of the component.  Each round sets a
-    vertex's label to the smallest label among itself and its neighbours, then
-    jumps to the label of its label, which halves chains of labels per round.
+    Alternates two contractions until the links no longer change.  First every
+    vertex hands its larger neighbours to the smallest vertex it knows, then its
+    smaller ones.  Each keeps the components and never adds links, and what is
+    left is one star per component around its smallest vertex.  The smallest
+    neighbour comes from an aggregate that combines before the shuffle and is
+    joined back, so adaptive execution can split a hub's links over tasks.
+    Links with a null end are ignored; a self-link only labels its vertex.
     """
-    pairs = links.select("src", "dst").where(F.col("src") != F.col("dst"))
-    edges = checkpoint_lineage(
-        pairs.union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    links = links.where("a is not null and b is not null")
+    alone = links.where("a = b").select(F.col("a").alias("v")).distinct()
+    links = stored(
+        links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "components"
     )
-    labels = checkpoint_lineage(edges.groupBy(F.col("src").alias("v")).agg(F.least(F.min("dst"), F.col("src")).alias("label")))
+    state = None
     while True:
-        neighbour_min = (
-            edges.join(labels.withColumnRenamed("v", "src"), "src")
-            .groupBy(F.col("dst").alias("v"))
-            .agg(F.min("label").alias("m"))
-        )
-        step = labels.join(neighbour_min, "v").select("v", F.least("label", "m").alias("label"))
-        jumped = (
-            step.alias("a")
-            .join(step.alias("b"), F.col("a.label") == F.col("b.v"))
-            .select(F.col("a.v").alias("v"), F.least(F.col("a.label"), F.col("b.label")).alias("label"))
-        )
-        new = checkpoint_lineage(
-            jumped.join(labels.select("v", F.col("label").alias("old")), "v").withColumn(
-                "moved", F.col("label") != F.col("old")
-            )
-        )
-        labels = new.select("v", "label")
-        if new.where("moved").limit(1).count() == 0:
+        both = links.union(links.select("b", "a"))
+        nearest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        outward = both.join(nearest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = outward.groupBy("a").agg(F.min("b").alias("m"))
+        inward = outward.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        links = stored(inward.union(least).distinct(), "components")
+        before, state = state, links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
             break
+    labels = links.select(F.col("a").alias("v"), F.col("b").alias("label"))
+    roots = links.select(F.col("b").alias("v")).union(alone.join(labels, "v", "left_anti")).distinct()
+    return labels.union(roots.select("v", F.col("v").alias("label")))
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``wallet, cluster, size`` for every address in a component of two or more.
+
+    The cluster id is the smallest address of the component.
+    """
+    pairs = links.where("src != dst").select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    labels = stored(component_labels(pairs), "components")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(F.col("v").alias("wallet"), F.col("label").alias("cluster"), "size")
 

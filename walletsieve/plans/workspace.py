@@ -7,7 +7,6 @@ output of another.  Restartable runs use a stable folder per input and record a
 stage as done only after its write has committed (see :class:`Stages`).
 """
 
-import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +28,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/{job}/run-{uuid.uuid4().hex}"
 
 
-def stable_run_dir(spark: SparkSession, job: str, *keys) -> str:
-    """The same folder for every run of ``job`` over the same keys (used to resume)."""
-    digest = hashlib.sha256("\x1f".join(map(str, keys)).encode()).hexdigest()[:16]
-    return f"{shared_root(spark)}/{job}/{digest}"
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a fresh shared folder and read back.
+
+    Cuts the lineage, so a lost executor costs only the work since this table,
+    and every later use reads the table instead of computing ``df`` again.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by=None, max_records: int = 0) -> None:
