@@ -14,7 +14,7 @@ import regex
 from tokenizers import Tokenizer
 
 #: Pieces, and words made of them, kept by one worker.
-KEPT_PIECES = 1_000_000
+KEPT_PIECES = 300_000
 _PLAIN = [*range(33, 127), *range(161, 173), *range(174, 256)]
 #: Byte-level BPE writes printable bytes as themselves and the others, in order, as the characters from 256.
 BYTE_CHARACTERS = {b: chr(b) for b in _PLAIN} | {b: chr(256 + i) for i, b in enumerate(x for x in range(256) if x not in set(_PLAIN))}
@@ -37,21 +37,22 @@ class Ids:
         if kinds == ["NFC", "Replace", "Lowercase"] and steps == ["Split", "ByteLevel"] and split[0]["invert"] and split[0]["behavior"] == "Removed":
             self.pattern = regex.compile(split[0]["pattern"]["Regex"])
         self.model = self.tokenizer.model
-        self.pieces: dict[str, list[int]] = {}
-        self.words: dict[str, list[int]] = {}
+        self.pieces: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
 
-    def _piece(self, piece: str) -> list[int]:
+    def _piece(self, piece: str) -> bytes:
         if len(self.pieces) >= KEPT_PIECES:
             self.pieces.clear()
-        ids = [x.id for x in self.model.tokenize("".join(map(BYTE_CHARACTERS.__getitem__, piece.encode())))]
+        found = self.model.tokenize("".join(map(BYTE_CHARACTERS.__getitem__, piece.encode())))
+        ids = np.array([x.id for x in found], np.uint32).tobytes()
         self.pieces[piece] = ids
         return ids
 
-    def _word(self, word: str) -> list[int]:
+    def _word(self, word: str) -> bytes:
         """Ids of what stands between two blanks; no piece reaches over one."""
         if len(self.words) >= KEPT_PIECES:
             self.words.clear()
-        ids = self.words[word] = [i for piece in self.pattern.findall(word) for i in self.pieces.get(piece) or self._piece(piece)]
+        ids = self.words[word] = b"".join([self.pieces.get(piece) or self._piece(piece) for piece in self.pattern.findall(word)])
         return ids
 
     def __call__(self, text: str) -> np.ndarray:
@@ -60,10 +61,8 @@ class Ids:
         if not text.isascii():
             # a capital sigma becomes the same small letter wherever it stands
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        known, out = self.words.get, []
-        for word in text.lower().replace("\n", " ").split(" "):
-            out += known(word) or self._word(word)
-        return np.array(out, np.uint32)
+        known = self.words.get
+        return np.frombuffer(b"".join([known(word) or self._word(word) for word in text.lower().replace("\n", " ").split(" ")]), np.uint32)
 
 
 _open: dict[str, Ids] = {}

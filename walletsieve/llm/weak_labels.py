@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Documents that the scorer learns from, at most about this many.
-TRAINING_DOCUMENTS = 4000
+TRAINING_DOCUMENTS = 3000
 #: Size of the hashed feature space.
-BUCKETS = 4096
+BUCKETS = 2048
 KEEP_ABOVE = 0.5
 
 _SYMBOL = re.compile(r"[#*$%&|<>!{}\\^~=_]")
