@@ -28,7 +28,7 @@ from .text import let
 MIN_CHARS = 30
 MIN_LINE_CHARS = 20
 #: Lines on either side of a repeated chunk that may belong to the same passage.
-MARGIN = 3
+MARGIN = 8
 
 _PAUSE = r"(?<=\n)|(?<=[.,;:?] )"
 _KEY = ["doc_id", "text_hash"]
