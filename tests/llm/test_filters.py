@@ -80,7 +80,7 @@ def test_shared_passage_stays_once(spark):
         "and with it went the trade. Some families stayed, others left for the coast. In spring the road was dry, so "
         "carts came through, and for a week there was music. Then it was quiet, and it stayed so until the next year."
     )
-    texts = [f"{PROSE.format(100 + i)} {passage} {PROSE.format(200 + i)}\nlast line {i}" for i in range(8)] + [PROSE.format(7)]
+    texts = [f"{PROSE.format(100 + i)} {passage} Remark {i} stands alone.\nlast line {i}" for i in range(8)] + ["Nothing here is repeated anywhere."]
     got = {r.doc_id: r for r in line_chunks.remove_repeats(_docs(spark, texts)).collect() if r.doc_id is not None}
     assert got[0].text == texts[0] and got[8].text == texts[8]
     for i in range(1, 8):

@@ -2,13 +2,14 @@
 
 A text is broken into lines, at line ends and at the pauses inside long
 lines, since web text often keeps a paragraph on one line.  A rolling hash over
-neighbouring line hashes is cut where it has a local minimum.  The cuts depend
-only on the lines around them, so a passage is cut alike wherever it stands, and
-every chunk has at least two lines.
+neighbouring line hashes is cut where it has a local minimum, and once more
+where it has a local maximum, so that a short passage too holds a whole chunk of
+one kind.  The cuts depend only on the lines around them, so a passage is cut
+alike wherever it stands, and every chunk has at least two lines.
 
 Chunks whose hash occurs more than once are candidates.  Their texts, and the
-texts of the lines next to them (a passage rarely starts at a cut), are then
-grouped by their actual bytes.  The first occurrence stays, by document id and
+texts of the longer lines in and next to them (a passage rarely starts at a cut),
+are then grouped by their actual bytes.  The first occurrence stays, by document id and
 position; all others are removed.
 
 Everything is built-in functions.  Counts are combined before each shuffle, so a
@@ -26,7 +27,7 @@ from .text import let
 
 #: Texts shorter than this repeat by chance and stay.
 MIN_CHARS = 30
-MIN_LINE_CHARS = 20
+MIN_LINE_CHARS = 16
 #: Lines on either side of a repeated chunk that may belong to the same passage.
 MARGIN = 8
 
@@ -41,18 +42,24 @@ def _lines(text):
 def chunks(lines):
     """``start, size, hash`` of each chunk of at least two lines; positions count from 0."""
 
+    def lowest(rolling):
+        """Ends of chunks: the positions after each local minimum."""
+        least = lambda x, i: (i > 1) & (x < F.get(rolling, i - 1)) & (x <= F.coalesce(F.get(rolling, i + 1), x))
+        return F.filter(F.transform(rolling, lambda x, i: F.when(least(x, i), i + 1)), lambda i: i.isNotNull())
+
     def cut(hashes):
-        rolling = F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i - 1)))
-        lowest = lambda r: F.filter(
-            F.transform(r, lambda x, i: F.when((i > 1) & (x < F.get(r, i - 1)) & (x <= F.coalesce(F.get(r, i + 1), x)), i + 1)), lambda i: i.isNotNull()
-        )
-        ends = F.array_append(let(rolling, lowest), F.size(hashes))
+        def between(ends):
+            def span(end, i):
+                start = F.coalesce(F.get(ends, i - 1), F.lit(0))
+                return F.struct(start.alias("start"), (end - start).alias("size"), F.xxhash64(F.slice(hashes, start + 1, end - start)).alias("hash"))
 
-        def spans(e):
-            return F.transform(e, lambda end, i: let(F.coalesce(F.get(e, i - 1), F.lit(0)), lambda start: F.struct(
-                start.alias("start"), (end - start).alias("size"), F.xxhash64(F.slice(hashes, start + 1, end - start)).alias("hash"))))
+            return F.transform(ends, span)
 
-        return F.filter(let(ends, spans), lambda c: c["size"] > 1)
+        def chunked(rolling):
+            return let(F.array_append(let(rolling, lowest), F.size(hashes)), between)
+
+        rolling = F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i - 1)))
+        return F.filter(F.concat(chunked(rolling), chunked(F.transform(rolling, F.bitwise_not))), lambda c: c["size"] > 1)
 
     return let(F.transform(lines, lambda x: F.xxhash64(F.rtrim(F.rtrim(x, F.lit("\n"))))), cut)
 
@@ -67,10 +74,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     lines = F.col("lines")
     whole = F.transform("marked", lambda c: F.struct(c["start"].alias("start"), c["size"].alias("size")))
-    inside = F.flatten(F.transform("marked", lambda c: F.sequence(c["start"], c["start"] + c["size"] - 1)))
     around = F.flatten(F.transform("marked", lambda c: F.sequence(
         F.greatest(c["start"] - MARGIN, F.lit(0)), F.least(c["start"] + c["size"] + MARGIN, F.size(lines)) - 1)))
-    single = F.transform(F.array_except(around, inside), lambda i: F.struct(i.alias("start"), F.lit(1).alias("size")))
+    single = F.transform(F.array_distinct(around), lambda i: F.struct(i.alias("start"), F.lit(1).alias("size")))
     spans = (
         texts.join(marked, _same(texts, marked)).drop(marked["doc_id"], marked["text_hash"])
         .withColumn("lines", _lines(F.col("text")))
