@@ -120,7 +120,7 @@ def _targets(sizes):
         capped |= {s: 2.0 * sizes[s] for s in over}
 
 
-@pytest.mark.parametrize("group", [50_000, 7])
+@pytest.mark.parametrize("group", [4_000, 7])
 def test_mix_meets_targets(spark, group):
     rnd = random.Random(2)
     docs = _docs(spark, ["w " * rnd.randint(0, 60) for _ in range(400)])

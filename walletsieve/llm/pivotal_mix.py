@@ -32,7 +32,7 @@ WEIGHTS = (5, 2, 1)
 TOTAL = 1.5
 MAX_COPIES = 2.0
 #: Documents of a source that one task pairs, on average.
-GROUP = 50_000
+GROUP = 4_000
 
 
 def targets(sizes: DataFrame, weights=WEIGHTS, total=TOTAL, most=MAX_COPIES) -> DataFrame:
