@@ -19,6 +19,13 @@ SAMPLES = [
     "{}",
     "{'name': 0}",
     "{'name': ''}",
+    "{'name': 'a'} {'name': 'b'}",
+    "{'name': 'a'}}",
+    "{'name': 'a'}, {'name': 'b'}",
+    "{'name': 'a', 'params': {'k': [1, 2]}}",
+    "{'name': 'a', 'params': 'text'}",
+    "{'name': 'a'}\n",
+    "{'name': 'a\\x1bb', 'x': None}",
     None,
 ]
 

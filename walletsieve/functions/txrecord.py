@@ -27,13 +27,11 @@ TX_SCHEMA = T.StructType(
     [
         T.StructField("from_addr", T.StringType()),
         T.StructField("name", T.StringType()),
-        T.StructField("params", T.ArrayType(T.StringType())),
-        T.StructField("_corrupt", T.StringType()),
+        T.StructField("params", T.StringType()),
     ]
 )
 
 _JSON_OPTIONS = {
-    "columnNameOfCorruptRecord": "_corrupt",
     "allowSingleQuotes": "true",
     "allowBackslashEscapingAnyCharacter": "true",
     "mode": "PERMISSIVE",
@@ -57,23 +55,21 @@ def decode(tx: Column) -> Column:
     tokens = F.regexp_extract_all(tx, F.lit(TOKEN_PATTERN), 0)
     has_constant = tx.rlike(r"\b(None|True|False)\b")
     as_json = F.when(has_constant, F.array_join(F.transform(tokens, _bare_to_json), "")).otherwise(tx)
-    parsed = F.from_json(as_json, TX_SCHEMA, _JSON_OPTIONS)
-    trimmed = F.trim(tx)
+    # Python writes some control characters as \xNN, which JSON spells \u00NN
+    as_json = F.regexp_replace(as_json, r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
+    # as a list, so that anything after the record makes the text unreadable
+    records = F.from_json(F.concat(F.lit("["), as_json, F.lit("]")), T.ArrayType(TX_SCHEMA), _JSON_OPTIONS)
+    parsed = F.get(records, 0)
+    trimmed = F.btrim(tx, F.lit(" \t\n\r\x0b\x0c"))
     balanced = F.length(F.array_join(tokens, "")) == F.length(tx)
-    ok = (
-        balanced
-        & trimmed.startswith("{")
-        & trimmed.endswith("}")
-        & parsed.isNotNull()
-        & parsed["_corrupt"].isNull()
-    )
+    ok = balanced & trimmed.startswith("{") & trimmed.endswith("}") & (F.size(records) == 1) & parsed.isNotNull()
     ok = F.coalesce(tx.isNull() | ok, F.lit(False))
     good = ok & tx.isNotNull()
     return F.struct(
         ok.alias("ok"),
         F.when(good, parsed["from_addr"]).alias("from_addr"),
         F.when(good, parsed["name"]).alias("name"),
-        F.when(good, parsed["params"]).alias("params"),
+        F.when(good, F.from_json(parsed["params"], "array<string>")).alias("params"),
     )
 
 

@@ -3,19 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension table that an operator ships to every task.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows (reads at most ``limit + 1``)."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast join for ``df`` only after checking its row count."""
-    return F.broadcast(df) if row_count_at_most(df, limit) else df
-
 
 def unpivot_counts(df: DataFrame, names_and_values, name_col: str, value_col: str, name_type: str) -> DataFrame:
     """Turn one row of counters into ``(name, value)`` rows; other columns are kept."""

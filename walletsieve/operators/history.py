@@ -43,35 +43,22 @@ def decode_items(raw: DataFrame, with_recipient: bool = False, normalize_source:
     return out.drop("_d")
 
 
-def _spread_small_input(raw: DataFrame) -> DataFrame:
-    """Hash-partition raw rows by item key when the scan gives fewer tasks than cores.
-
-    Decoding is CPU-bound; a small input read as one or two file splits would
-    decode on one or two cores.  Partitioning by the item key also satisfies the
-    de-duplication that follows, so the plan still has a single exchange.  Large
-    inputs already scan in many tasks and keep the decode-then-shuffle plan.
-    """
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    normalized = raw.withColumn("source", addresses.normalize("source"))
-    if raw.rdd.getNumPartitions() >= cores:
-        return normalized
-    return normalized.repartition(cores, *ITEM_KEY)
-
-
 def clean_items(raw: DataFrame, with_recipient: bool = False, with_fetch_order: bool = False) -> DataFrame:
     """One row per item (see module doc) with the ``history_load`` columns.
 
     ``with_fetch_order`` keeps the chosen copy's ``fetched_at`` and
     ``request_id``, which incremental loads compare against later copies.
     """
-    decoded = decode_items(_spread_small_input(raw), with_recipient, normalize_source=False)
+    decoded = decode_items(raw, with_recipient)
     carried = ["time_at", "wallet", "action", "project_id", "usd_value", "tx_ok"]
     if with_recipient:
         carried.append("recipient")
     if with_fetch_order:
         carried += ["fetched_at", "request_id"]
     first = F.min_by(F.struct(*carried), F.struct("fetched_at", "request_id")).alias("first")
-    out = decoded.groupBy(*ITEM_KEY).agg(first).select(*ITEM_KEY, "first.*")
+    kept = decoded.select(*ITEM_KEY, *dict.fromkeys([*carried, "fetched_at", "request_id"]))
+    # one exchange of the decoded columns by item key; the aggregate needs no other
+    out = kept.repartition(*ITEM_KEY).groupBy(*ITEM_KEY).agg(first).select(*ITEM_KEY, "first.*")
     extra = (["recipient"] if with_recipient else []) + (["fetched_at", "request_id"] if with_fetch_order else [])
     return out.select(*HISTORY_COLUMNS, *extra)
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from .history import wallet_items
 
-DISTINCT_RSD = 0.01
+# Registers of the distinct sketch as a power of two: an error below 1%, and exact for small sets.
+DISTINCT_SKETCH_BITS = 14
 QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_ACCURACY = 10_000
 # Share of all wallet items that makes a heavy sender; reported between the two bounds.
@@ -27,12 +28,12 @@ MINHASH_SEED = 0x5EED
 OVERLAP_REPORT_FROM = 0.06
 
 
-def approx_distinct_wallets(items: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_wallets(items: DataFrame, size_bits: int = DISTINCT_SKETCH_BITS) -> DataFrame:
     """Estimated distinct wallets per (source, chain) that has items with a wallet."""
     return (
         wallet_items(items)
         .groupBy("source", "chain_id")
-        .agg(F.approx_count_distinct("wallet", rsd).cast("double").alias("wallets_approx"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("wallet", F.lit(size_bits))).cast("double").alias("wallets_approx"))
     )
 
 
@@ -41,7 +42,7 @@ def approx_balance_quantiles(short: DataFrame, quantiles=QUANTILES, accuracy: in
     q = F.percentile_approx(F.col("balance").cast("double"), list(quantiles), accuracy)
     return short.where(F.col("balance").isNotNull()).agg(q.alias("b")).select(
         F.inline(
-            F.arrays_zip(F.array(*[F.lit(float(x)) for x in quantiles]).alias("quantile"), F.col("b").alias("balance"))
+            F.arrays_zip(F.array(*[F.lit(float(x)) for x in quantiles]).alias("quantile"), F.coalesce("b", F.array_repeat(F.lit(None).cast("double"), len(quantiles))).alias("balance"))
         )
     ).select(F.col("quantile").cast("double"), F.col("balance").cast("double"))
 

@@ -43,9 +43,8 @@ def write_history(spark: SparkSession, raw: DataFrame, folder: str) -> str:
     """Write the clean history (partitioned by source and chain) and the unreadable rows."""
     items = history.clean_items(raw)
     table = f"{folder}/history"
-    # rows of one (source, chain) go to few tasks; a hash of the item spreads a hot stream
-    spread = (F.abs(F.xxhash64("tx_hash")) % 8).alias("_spread")
-    laid_out = items.repartition("source", "chain_id", spread).drop("_spread")
+    # rows of one (source, chain) go together, and adaptive execution splits a large stream by volume
+    laid_out = items.hint("rebalance", "source", "chain_id")
     workspace.write_parquet(laid_out, table, partition_by=["source", "chain_id"], max_records=ROWS_PER_FILE * 10)
     workspace.write_parquet(history.unreadable_items(raw), f"{folder}/unreadable_tx")
     return table
@@ -398,16 +397,17 @@ def merge_history(spark: SparkSession, raw: DataFrame, path: str, cutoff: str =
     """
     from ..operators.upserts import ItemTable
 
-    micros = F.unix_micros("fetched_at")
+    # compared with constants, so that each batch reads only the row groups of its time range
+    at = lambda micros: F.timestamp_micros(F.lit(micros))
+    fetched, day = F.col("fetched_at"), 86_400_000_000
     cut_at = datetime.datetime.fromisoformat(cutoff).replace(tzinfo=datetime.timezone.utc)
-    cut = F.lit(int(cut_at.timestamp()) * 1_000_000)
+    cut = int(cut_at.timestamp()) * 1_000_000
     table = ItemTable(spark, path)
-    table.merge(history.clean_items(raw.where(micros < cut)), "initial", history.ITEM_KEY)
-    day = F.floor(micros / F.lit(86_400_000_000)).cast("long")
-    later = raw.where(micros >= cut).withColumn("_day", day)
-    days = [r._day for r in later.select("_day").distinct().orderBy("_day").collect()]
-    for d in days:
-        batch = later.where(F.col("_day") == d).drop("_day")
+    table.merge(history.clean_items(raw.where(fetched < at(cut))), "initial", history.ITEM_KEY)
+    later = raw.where(fetched >= at(cut))
+    days = later.select(F.floor(F.unix_micros("fetched_at") / F.lit(day)).cast("long").alias("day")).distinct().orderBy("day").collect()
+    for (d,) in days:
+        batch = later.where((fetched >= at(d * day)) & (fetched < at((d + 1) * day)))
         table.merge(history.clean_items(batch), f"day{d}", history.ITEM_KEY)
     return table.read().select(*history.HISTORY_COLUMNS)
 

@@ -90,7 +90,8 @@ class Stages:
             return done
         folder = f"{self.run_dir}/{stage}/attempt-{uuid.uuid4().hex}"
         write(folder)
-        self.spark.createDataFrame([(folder,)], "path string").coalesce(1).write.mode("errorifexists").json(
+        # appending also works beside the remains of a marker that was never finished
+        self.spark.createDataFrame([(folder,)], "path string").coalesce(1).write.mode("append").json(
             self._marker(stage)
         )
         return folder

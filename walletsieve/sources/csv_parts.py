@@ -20,25 +20,27 @@ from pyspark.sql import types as T
 from .tables import SCHEMAS
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-CSV_OPTIONS = {
+_FORMAT = {
     "header": "true",
     "escape": '"',
     "multiLine": "true",
     "timestampFormat": TIMESTAMP_FORMAT,
-    "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Null is written as nothing and an empty text as "".  The reader keeps them apart only
+# if the text it takes for null is not the empty one.
+WRITE_OPTIONS = _FORMAT | {"nullValue": "", "emptyValue": '""'}
+READ_OPTIONS = _FORMAT | {"nullValue": "\u0000", "emptyValue": ""}
 PART_COLUMNS = ["source", "chain_id"]
 
 
 def write_parts(raw: DataFrame, path: str, rows: int = 10_000) -> None:
     """Write history rows as headed CSV parts in ``path/source=.../chain_id=...``."""
     (
-        raw.repartition(*PART_COLUMNS)
+        raw.hint("rebalance", *PART_COLUMNS)  # a large stream is split over tasks
         .write.mode("errorifexists")
-        .options(**CSV_OPTIONS)
+        .options(**WRITE_OPTIONS)
         .option("maxRecordsPerFile", rows)
         .partitionBy(*PART_COLUMNS)
         .csv(path)
@@ -47,7 +49,7 @@ def write_parts(raw: DataFrame, path: str, rows: int = 10_000) -> None:
 
 def read_written_parts(spark: SparkSession, path: str, schema: T.StructType = SCHEMAS["history_items"]) -> DataFrame:
     """Read parts written by :func:`write_parts` (partition columns from folder names)."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path).select(*schema.fieldNames())
+    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path).select(*schema.fieldNames())
 
 
 def _part_files(spark: SparkSession, path: str):
@@ -96,7 +98,7 @@ def read_parts(spark: SparkSession, path: str, schema: T.StructType = SCHEMAS["h
     for header, files in sorted(groups.items()):
         cols = [c for c in header]
         group_schema = T.StructType([T.StructField(c, types.get(c, T.StringType()), True) for c in cols])
-        df = spark.read.schema(group_schema).options(**CSV_OPTIONS).csv(files)
+        df = spark.read.schema(group_schema).options(**READ_OPTIONS).csv(files)
         df = df.select(*[c for c in cols if c in types])
         result = df if result is None else result.unionByName(df, allowMissingColumns=True)
     if result is None:

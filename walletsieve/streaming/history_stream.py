@@ -31,9 +31,8 @@ def history_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -
     """Stream the ``history_items`` files of ``folder`` in file order."""
     return (
         spark.readStream.schema(SCHEMAS["history_items"])
-        .option("pathGlobFilter", "history_items*.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(f"{folder}/history_items*.parquet")
     )
 
 

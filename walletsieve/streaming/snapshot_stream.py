@@ -17,9 +17,8 @@ from ..sources.tables import SCHEMAS
 def snapshot_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     return (
         spark.readStream.schema(SCHEMAS["snapshot"])
-        .option("pathGlobFilter", "snapshot*.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(f"{folder}/snapshot*.parquet")
     )
 
 
