@@ -32,7 +32,7 @@ from .tokens import ids_of
 SEQUENCE = 2048
 END = 1
 #: Pieces that are ranked in one group, on average.
-GROUP = 200_000
+GROUP = 10_000
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
