@@ -55,6 +55,18 @@ def test_near_duplicate_groups(spark):
     assert sorted(set(kept)) == [0, 2, 4, 902, 903]
 
 
+def test_missing_and_repeated_ids_neither_break_nor_join_groups(spark):
+    one, other = (" ".join(f"{w}{i}" for i in range(80)) for w in ("left", "right"))
+    # made up: an id missing in one group, an id used by two different texts, and a row given three times
+    rows = [(None, one, "a"), (7, one, "b"), (7, other, "c"), (3, other, "d")] + [(9, "a text that stands alone here", "e")] * 3 + [(None, "no id at all", "f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, print string")
+    groups = {(r.doc_id, r.print): r.component_id for r in simhash.near_duplicates(docs).collect()}
+    assert len(groups) == 6 and sorted(map(str, groups.values())) == ["3", "3", "7", "7", "9", "None"]
+    kept = simhash.one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.print for r in kept.collect()) == ["b", "d", "e", "f"]
+
+
 def test_token_ids_equal_the_library():
     ids = Ids(word_tokenizer())
     for text in ["", "It's HERE, isn't it?", "ΑΣ ΟΔΟΣ İstanbul ①② é \x1c\x85 中文 😀!!", "<|endoftext|> a", "a b\n\nc"]:

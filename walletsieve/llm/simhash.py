@@ -17,7 +17,8 @@ lists have bounded length, whatever the size of the bucket.
 
 Defined results: null, empty and blank texts have fingerprint zero, linked
 like any other; repeated rows are copies of each other; a null id is never the
-smallest of its group unless all ids are null; other columns are ignored.
+smallest of its group unless all ids are null; rows that share an id are grouped
+by their own texts; other columns are ignored.
 """
 
 from itertools import combinations
@@ -158,18 +159,26 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS, limit: int = BUCKET_LIMIT
     return found.where("print is null").select("a", "b").union(_neighbour_links(crowded, max_bits))
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``doc_id, print, component_id`` for every row of ``doc_id, text``; the component id is its smallest ``doc_id``."""
+def _groups(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """``doc_id, text_hash, print, root, component_id`` for every row; rows of one group, and no others, share a root."""
 
     @F.pandas_udf("long")
     def hashed(texts: pd.Series) -> pd.Series:
         return pd.Series([_signed(fingerprint(x, shingle_words)) for x in texts], dtype="int64")
 
-    prints = stored(docs.select("doc_id", hashed("text").alias("print")), "simhash")
-    firsts = stored(prints.groupBy("print").agg(F.min("doc_id").alias("id")), "simhash")
-    labels = component_labels(links(firsts.where("id is not null"), max_bits))
-    merged = firsts.join(labels, firsts["id"] == labels["v"], "left").select("print", F.coalesce("label", "id").alias("component_id"))
-    return prints.join(merged, "print").select("doc_id", "print", "component_id")
+    prints = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), hashed("text").alias("print")), "simhash")
+    # fingerprints are what is linked, so missing and repeated ids neither break a group nor join two
+    different = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first")), "simhash")
+    labels = component_labels(links(different.select(F.col("print").alias("id"), "print"), max_bits))
+    rooted = different.join(labels, different["print"] == labels["v"], "left").select("print", "first", F.coalesce("label", "print").alias("root"))
+    rooted = stored(rooted, "simhash")
+    firsts = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    return prints.join(rooted.select("print", "root").join(firsts, "root"), "print")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``doc_id, print, component_id`` for every row of ``doc_id, text``; the component id is its smallest ``doc_id``."""
+    return _groups(docs, shingle_words, max_bits).select("doc_id", "print", "component_id")
 
 
 def hex_digits(value):
@@ -178,6 +187,19 @@ def hex_digits(value):
 
 
 def one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The first document of every group of near-duplicates, with all its columns; expects one row for each ``doc_id``."""
-    firsts = near_duplicates(docs, shingle_words, max_bits).where("doc_id = component_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi").select(*docs.columns)
+    """One row of every group of near-duplicates, with all its columns: that of the smallest ``doc_id``.
+
+    Where rows share that id, the one with the smallest text hash stays, and of exact repeats any one.
+    """
+    firsts = _groups(docs, shingle_words, max_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    each = firsts.groupBy("root", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("times"))
+    chosen = stored(each.groupBy("root").agg(F.min(F.struct("text_hash", "doc_id", "times")).alias("c")).select(
+        F.col("c.doc_id").alias("_id"), F.col("c.text_hash").alias("_hash"), F.col("c.times").alias("_times")
+    ), "simhash")
+
+    def rows(which: DataFrame) -> DataFrame:
+        return docs.join(which, docs["doc_id"].eqNullSafe(which["_id"]) & (F.xxhash64(docs["text"]) == which["_hash"]))
+
+    # only rows that occur several times need a shuffle of their own
+    repeated = rows(chosen.where("_times > 1")).dropDuplicates(["_id", "_hash"])
+    return rows(chosen.where("_times = 1")).union(repeated).select(*docs.columns)

@@ -45,7 +45,7 @@ def flags(text: str) -> int:
     lines = [x for x in text.split("\n") if x.strip()]
     found = (
         len(_SYMBOL.findall(text)) > 0.2 * n,
-        sum(_PLAIN_WORD.fullmatch(w) is None for w in words[:: 1 + n // 2000]) > 0.3 * len(words[:: 1 + n // 2000]),
+        sum(_PLAIN_WORD.fullmatch(w) is None for w in words) > 0.3 * n,
         sum(map(str.isupper, text)) > 0.5 * letters,
         n >= 30 and len(set(words)) < 0.4 * n,
         sum(map(str.__eq__, words, words[1:])) > 0.1 * n,
