@@ -2,7 +2,8 @@
 
 import pytest
 
-from walletsieve.operators import attribution, history, ingest, reports, rules, screening
+from walletsieve.operators import attribution, followup, history, ingest, reports, rules, screening
+from walletsieve.plans import followup as followup_jobs
 from walletsieve.plans import jobs
 
 from .compare import assert_same
@@ -48,6 +49,11 @@ CASES = {
     "fetch_audit": (jobs.fetch_audit, ingest.FETCH_AUDIT_SQL),
     "history_resume_plan": (jobs.history_resume_plan, ingest.HISTORY_RESUME_PLAN_SQL),
     "history_quality": (jobs.history_quality, ingest.HISTORY_QUALITY_SQL),
+    "ruled_shortlist": (followup_jobs.ruled_shortlist, followup.RULED_SHORTLIST_SQL),
+    "shortlist_changes": (followup_jobs.shortlist_changes, followup.SHORTLIST_CHANGES_SQL),
+    "script_twins": (followup_jobs.script_twins, followup.SCRIPT_TWINS_SQL),
+    "protocol_traffic_share": (followup_jobs.protocol_traffic_share, followup.PROTOCOL_TRAFFIC_SHARE_SQL),
+    "investigation_report": (followup_jobs.investigation_report, followup.INVESTIGATION_REPORT_SQL),
 }
 
 

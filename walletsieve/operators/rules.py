@@ -5,10 +5,6 @@ wallet needs.  Rows keep their sheet order in ``rule_no``; for an action listed
 twice the later row wins, even when its minimum is empty.  A wallet matches when
 any of its actions has a winning rule with a minimum at most the wallet's total
 interactions.
-
-The winning rules are few (one per reviewed action), so after a row-count check
-they become a map literal and matching is a per-row expression with no join and
-no shuffle; above the limit the same logic runs as a join.
 """
 
 from pyspark.sql import DataFrame

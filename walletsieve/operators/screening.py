@@ -183,7 +183,11 @@ def source_shortlists(
     include_optional: bool = True,
 ) -> DataFrame:
     """Wallets kept per source when actions come only from that source's items: ``wallet, source``."""
-    profile = wallet_profile(items, blacklist, snapshot, balances, labels)
+    return kept_sources(items, wallet_profile(items, blacklist, snapshot, balances, labels), include_optional)
+
+
+def kept_sources(items: DataFrame, profile: DataFrame, include_optional: bool = True) -> DataFrame:
+    """As :func:`source_shortlists`, from a profile that is there already."""
     per_source = (
         wallet_items(items).groupBy("wallet", "source").agg(F.collect_set("action").alias("actions"))
     )
