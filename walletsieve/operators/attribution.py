@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import addresses
+from ..plans.workspace import stored
 from .history import wallet_items
 from .screening import SCREENING_CTES, has_allowed_action
 
@@ -111,22 +112,12 @@ def source_overlap(items: DataFrame, registry: DataFrame) -> DataFrame:
         .groupBy("tools")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    pairs = sets.select(
-        "n",
-        F.explode(
-            F.flatten(
-                F.transform(
-                    "tools",
-                    lambda a, i: F.transform(
-                        F.slice("tools", i + 2, F.size("tools")), lambda b: F.struct(a.alias("a"), b.alias("b"))
-                    ),
-                )
-            )
-        ).alias("p"),
-    )
-    shared = pairs.groupBy(F.col("p.a").alias("software_a"), F.col("p.b").alias("software_b")).agg(
-        F.sum("n").alias("shared")
-    )
+    # members of a set meet in a join, so a wallet that reached many tools fills no single row with pairs
+    sets = stored(sets.withColumn("set_id", F.monotonically_increasing_id()), "source_overlap")
+    first = sets.select("set_id", "n", F.explode("tools").alias("software_a"))
+    second = sets.select("set_id", F.explode("tools").alias("software_b"))
+    pairs = first.join(second, "set_id").where("software_a < software_b")
+    shared = pairs.groupBy("software_a", "software_b").agg(F.sum("n").alias("shared"))
     fa = found.select(F.col("software_id").alias("software_a"), F.col("found").alias("found_a"))
     fb = found.select(F.col("software_id").alias("software_b"), F.col("found").alias("found_b"))
     return shared.join(fa, "software_a").join(fb, "software_b").select(
