@@ -1,5 +1,7 @@
 """Graph, sketch and model operators against brute-force answers on small made-up inputs."""
 
+import random
+
 import numpy as np
 
 from walletsieve.operators import graph, learning, sketches
@@ -100,6 +102,25 @@ def test_risk_scores_are_probabilities(spark):
     assert len({r.wallet for r in scores}) == len(scores)
 
 
+def test_risk_ranks_unseen_listed_wallets_first(spark):
+    # made-up profiles: listed wallets are mostly busier and rarely hold a balance
+    rnd = random.Random(8)
+    rows = []
+    for i in range(400):
+        listed = i % 8 == 0
+        balance = rnd.random() * 100 if rnd.random() < (0.2 if listed else 0.8) else None
+        rows.append((_addr(i), "listed" if listed else "unlisted", rnd.randint(20, 90) if listed else rnd.randint(1, 40), 3, ["mint"], ["p"], balance, None))
+    profile = spark.createDataFrame(
+        rows, "wallet string, blacklist string, interactions long, transactions long, actions array<string>, projects array<string>, balance double, label string"
+    )
+    scored = learning.held_out_risk(profile).collect()
+    bad, good = ([r.risk for r in scored if r.label == label] for label in (1.0, 0.0))
+    assert len(bad) == 50 and len(good) == 350
+    wins = sum((b > g) + 0.5 * (b == g) for b in bad for g in good)
+    assert wins / (len(bad) * len(good)) > 0.8
+    assert learning.risk_scores(profile.limit(1)).count() <= 1
+
+
 def test_action_classifier_labels_reviewed_kinds(spark):
     # made-up review sheet and history actions for the test
     review = spark.createDataFrame(

@@ -45,6 +45,10 @@ def test_history_stream_restart_matches_batch_load(spark, scratch):
     assert_same(loader.history_table(), src, history.HISTORY_LOAD_SQL)
     assert_same(loader.wallet_counts(), src, screening.STREAM_WALLET_COUNTS_SQL)
     assert_same(loader.daily_activity(), src, reports.DAILY_ACTIVITY_SQL)
+    latest = {}
+    for r in loader.wallet_updates().orderBy("batch").collect():
+        latest[r.wallet] = (r.interactions, r.actions)
+    assert {w: v for w, v in latest.items() if v[0]} == {r.wallet: (r.interactions, r.actions) for r in loader.wallet_counts().collect()}
 
 
 def test_snapshot_stream_restart(spark, scratch):

@@ -3,7 +3,8 @@
 * Risk score: a logistic regression over profile features learns which wallets
   resemble blacklisted ones and scores every candidate (active, unlisted)
   wallet.  Classes are weighted by their inverse frequency, since listed
-  wallets are rare.
+  wallets are rare.  Wallets fall into two halves, and each half is scored by the
+  model of the other, so no wallet is scored by a model that learnt from it.
 * Action type: a naive Bayes model over character n-grams of reviewed action
   names classifies unseen names as mint-type, swap-type or other, to propose
   additions to the allowed-action list.
@@ -12,6 +13,8 @@ Both train and score on executors; nothing but the fitted coefficients reaches
 the driver.
 """
 
+import functools
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, StringIndexer, VectorAssembler
@@ -19,12 +22,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..plans.workspace import stored
 from .history import wallet_items
 from .screening import ALLOWED_ACTIONS, OPTIONAL_ACTIONS
 
 FEATURES = ["log_interactions", "n_actions", "n_projects", "log_transactions", "log_balance", "has_balance",
             "has_label", "allowed", "optional_only"]
-SEED = 17
+FOLDS = 2
 
 
 def profile_features(profile: DataFrame) -> DataFrame:
@@ -61,13 +65,27 @@ def fit_risk_model(features: DataFrame):
     return model.fit(train)
 
 
+def held_out_risk(profile: DataFrame) -> DataFrame:
+    """``wallet, transactions, label, risk`` for every wallet, scored by a model that has not seen it.
+
+    ``label`` is 1 for listed wallets.  ``risk`` is null where no other wallet was there to learn from.
+    """
+    fold = F.pmod(F.xxhash64("wallet"), F.lit(FOLDS))
+    features = stored(profile_features(profile).withColumn("fold", fold), "wallet_risk")
+    scored = []
+    for i in range(FOLDS):
+        others, own = features.where(F.col("fold") != i), features.where(F.col("fold") == i)
+        if others.isEmpty():
+            risk = own.withColumn("risk", F.lit(None).cast("double"))
+        else:
+            risk = fit_risk_model(others).transform(own).withColumn("risk", vector_to_array("probability")[1])
+        scored.append(risk.select("wallet", "transactions", "label", "risk"))
+    return functools.reduce(DataFrame.unionByName, scored)
+
+
 def risk_scores(profile: DataFrame) -> DataFrame:
     """``wallet, risk`` for every candidate wallet: probability of resembling a listed wallet."""
-    features = profile_features(profile)
-    model = fit_risk_model(features)
-    candidates = features.where((F.col("label") == 0.0) & (F.col("transactions") > 0))
-    scored = model.transform(candidates)
-    return scored.select("wallet", vector_to_array("probability")[1].alias("risk"))
+    return held_out_risk(profile).where((F.col("label") == 0.0) & (F.col("transactions") > 0)).select("wallet", "risk")
 
 
 def review_labels(review: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 * Distinct wallets per stream use HyperLogLog++ (``approx_count_distinct``).
 * Balance quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``).
-* Heavy senders use per-wallet counts with map-side combining, so each task
-  sends one row per wallet it saw; only wallets above the share survive.
+* Heavy senders use a frequent-items summary (``approx_top_k``): one pass, and a
+  summary of fixed size from each task, however many wallets there are.
 * Tool overlap uses one-permutation MinHash: every (wallet, tool) pair is
   hashed once, the hash picks one of ``bins`` bins, and each tool keeps the
   smallest hash per bin.  A tool's signature is at most ``bins`` rows however
@@ -22,6 +22,8 @@ QUANTILE_ACCURACY = 10_000
 # Share of all wallet items that makes a heavy sender; reported between the two bounds.
 HEAVY_SHARE = 0.005
 HEAVY_FLOOR = 0.0045
+# Wallets that the summary follows; counts are off by at most about 3 / this of all items.
+TRACKED_WALLETS = 12_000
 MINHASH_BINS = 4096
 MINHASH_SEED = 0x5EED
 # Pairs are reported from this estimated similarity upwards.
@@ -49,11 +51,12 @@ def approx_balance_quantiles(short: DataFrame, quantiles=QUANTILES, accuracy: in
 
 def heavy_senders(items: DataFrame, share: float = HEAVY_SHARE, floor: float = HEAVY_FLOOR) -> DataFrame:
     """Wallets sending at least ``floor`` of all wallet items (so every one above ``share``)."""
-    counts = wallet_items(items).groupBy("wallet").agg(F.count(F.lit(1)).alias("items_approx"))
-    counts = counts.checkpoint(eager=True)
-    total = counts.agg(F.sum("items_approx")).first()[0] or 0
-    limit = min(share, floor) * total
-    return counts.where(F.col("items_approx") >= F.lit(limit)).select("wallet", F.col("items_approx").cast("long"))
+    least = min(share, floor)
+    # at most 1 / least wallets can reach the share; the rest is room for overestimated ones
+    most = F.expr(f"approx_top_k(wallet, {int(2 / least)}, {max(TRACKED_WALLETS, int(2 / least))})")
+    summary = wallet_items(items).agg(F.count(F.lit(1)).alias("total"), most.alias("most"))
+    found = summary.select("total", F.inline("most").alias("wallet", "items_approx"))
+    return found.where(F.col("items_approx") >= least * F.col("total")).select("wallet", F.col("items_approx").cast("long"))
 
 
 def minhash_bins(pairs: DataFrame, key: str, bins: int = MINHASH_BINS, seed: int = MINHASH_SEED) -> DataFrame:

@@ -11,6 +11,8 @@ new item adds one to its (wallet, action) and (source, day, wallet); an item
 replaced by an earlier copy first takes one away from the values it had.
 Interactions, action sets, items per day and distinct wallets per day are sums
 of the deltas, so nothing is counted twice and a replaced copy leaves no trace.
+With every batch, the new counts of the wallets it touched are written as
+updates for consumers that follow the counts as they change.
 
 Every table is a set of batch folders named in a log, and a batch id already in
 a table's log is skipped, so a restart that replays a batch adds nothing twice.
@@ -51,6 +53,7 @@ class HistoryLoader:
         self.items = ItemTable(spark, f"{path}/history")
         self.unreadable = ItemTable(spark, f"{path}/unreadable_tx")
         self.deltas = ItemTable(spark, f"{path}/deltas") if (wallet_counts or daily) else None
+        self.updates = ItemTable(spark, f"{path}/wallet_updates") if wallet_counts else None
 
     def process(self, raw: DataFrame, batch_id: int) -> None:
         batch = f"{batch_id:012d}"
@@ -75,26 +78,46 @@ class HistoryLoader:
                     minus = replaced.select("source", day.alias("day"), "wallet", "action", F.lit(-1).alias("n"))
                     plus = plus.unionByName(minus)
                 delta = plus.groupBy("source", "day", "wallet", "action").agg(F.sum("n").cast("long").alias("n"))
+                delta = delta.persist()
                 self.deltas.append(delta, batch)
+                if self.updates is not None:
+                    touched = delta.where("wallet is not null").select("wallet").distinct()
+                    self.updates.append(self._updated(touched).withColumn("batch", F.lit(batch_id).cast("long")), batch)
+                delta.unpersist()
             self.items.append(winners, batch)
             cand.unpersist()
         raw.unpersist()
 
+    def _updated(self, touched: DataFrame) -> DataFrame:
+        """Present counts of the ``touched`` wallets; zero and no actions where a wallet lost its last item."""
+        counts = self.wallet_counts(self.deltas.read().join(touched, "wallet", "left_semi"))
+        return touched.join(counts, "wallet", "left").select(
+            "wallet",
+            F.coalesce("interactions", F.lit(0)).cast("long").alias("interactions"),
+            F.coalesce("actions", F.array().cast("array<string>")).alias("actions"),
+        )
+
+    def wallet_updates(self) -> DataFrame:
+        """``wallet, interactions, actions, batch``: the counts of each touched wallet after each batch."""
+        return self.updates.read()
+
     # final views
     def history_table(self) -> DataFrame:
         return _earliest(self.items.read()).select(*history.HISTORY_COLUMNS)
 
-    def _delta_sum(self, keys) -> DataFrame:
-        return self.deltas.read().groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") != 0)
+    @staticmethod
+    def _delta_sum(deltas: DataFrame, keys) -> DataFrame:
+        return deltas.groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") != 0)
 
-    def wallet_counts(self) -> DataFrame:
-        per_action = self._delta_sum(["wallet", "action"]).where(F.col("wallet").isNotNull())
+    def wallet_counts(self, deltas: DataFrame | None = None) -> DataFrame:
+        deltas = self.deltas.read() if deltas is None else deltas
+        per_action = self._delta_sum(deltas, ["wallet", "action"]).where(F.col("wallet").isNotNull())
         return per_action.groupBy("wallet").agg(
             F.sum("n").cast("long").alias("interactions"), F.array_sort(F.collect_list("action")).alias("actions")
         )
 
     def daily_activity(self) -> DataFrame:
-        per_wallet = self._delta_sum(["source", "day", "wallet"])
+        per_wallet = self._delta_sum(self.deltas.read(), ["source", "day", "wallet"])
         return per_wallet.groupBy("source", "day").agg(
             F.sum("n").cast("long").alias("items"), F.count("wallet").alias("wallets")
         )
