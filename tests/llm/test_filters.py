@@ -126,3 +126,14 @@ def test_contexts_find_unseen_identifiers(spark):
     got = {r.doc_id: r for r in private_spans.find(_docs(spark, texts)).collect()}
     assert got[9].spans == "phone:14:24" and got[9].base_spans == ""
     assert got[10].spans == ""
+
+
+def test_contexts_find_grouped_numbers_and_plain_addresses(spark):
+    # phone numbers, card numbers and addresses made up for the test
+    texts = [f"Hello, please call me at +1 (017) 555-77{10 + i} soon\nPhone: +1 (018) 555-66{10 + i}\nplease write to anna{i}@example.org" for i in range(9)]
+    unseen = {"call me at {} now": ["(017) 555-7713", "0175 551 234", "0175551234"], "Phone: {}": ["0175551234"], "You can write to {} today": ["anna.smith@localhost"]}
+    cases = [(form, value) for form, values in unseen.items() for value in values]
+    got = {r.doc_id: r for r in private_spans.find(_docs(spark, texts + [form.format(value) for form, value in cases])).collect()}
+    for i, (form, value) in enumerate(cases, len(texts)):
+        start, kind = form.index("{"), "email" if "@" in value else "phone"
+        assert got[i].spans == f"{kind}:{start}:{start + len(value)}" and got[i].base_spans == ""

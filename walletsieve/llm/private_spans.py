@@ -29,7 +29,11 @@ FORMS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _HAS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
-IDENTIFIER = r"(?<![A-Za-z0-9._@-])[A-Za-z._@-]*+[0-9][A-Za-z0-9._@-]*+"
+#: Short groups of digits that spaces, brackets, dots or dashes join, or one unbroken string with a digit or an @.
+IDENTIFIER = (
+    r"(?<![A-Za-z0-9._@-])(?:\(?[0-9]{1,6}(?:(?:\.|\x20?[()-]\x20?|\x20)[0-9]{2,6}(?![0-9]))++(?![A-Za-z0-9_@])"
+    r"|[A-Za-z._-]*+[0-9@][A-Za-z0-9._@-]*+)"
+)
 MIN_IDENTIFIER = 6
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
@@ -66,7 +70,7 @@ def _valid_as(kind: str):
 
 
 def matches(text, form: str):
-    """``start, end, value, before`` of all matches; ``before`` is the end of the text since the last match."""
+    """``start, end, value, before`` of all matches; ``before`` is the end of the text since the last match, with a line end for the start of the text."""
     gaps, hits = F.split(text, form, -1), F.regexp_extract_all(text, F.lit(form), F.lit(0))
     pairs = F.arrays_zip(gaps.alias("gap"), hits.alias("hit"))
     empty = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
@@ -74,7 +78,8 @@ def matches(text, form: str):
     def add(found, pair):
         start = found["at"] + F.length(pair["gap"])
         end = start + F.length(pair["hit"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["hit"].alias("value"), F.substring(pair["gap"], -48, 48).alias("before"))
+        before = F.substring(F.concat(F.when(found["at"] == 0, "\n").otherwise(""), pair["gap"]), -48, 48)
+        span = F.struct(start.alias("start"), end.alias("end"), pair["hit"].alias("value"), before.alias("before"))
         return F.struct(end.alias("at"), F.array_append(found["spans"], span).alias("spans"))
 
     whole = F.filter(pairs, lambda p: p["hit"].isNotNull())
@@ -93,13 +98,13 @@ def mentions(docs: DataFrame) -> DataFrame:
     known = F.concat(*KINDS)
     apart = lambda m: (F.length(m["value"]) >= MIN_IDENTIFIER) & ~F.exists("known", lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"]))
     found = found.withColumn("known", known)
-    unknown = F.when(F.col("digit"), F.filter(matches(F.col("text"), IDENTIFIER), apart)).otherwise(none)
+    unknown = F.when(F.col("digit") | F.contains("text", F.lit("@")), F.filter(matches(F.col("text"), IDENTIFIER), apart)).otherwise(none)
     return found.select("doc_id", "text_hash", *KINDS, unknown.alias("unknown"))
 
 
 def context(before):
-    """The two words before a mention, without case and marks; null where there are fewer."""
-    pair = F.regexp_extract(F.lower(before), r"(\p{L}+)[^\p{L}\n]{1,3}(\p{L}+)[^\p{L}\n]{0,4}$", 0)
+    """The two words before a mention, or the only one on its line, without case and marks; null where there is none."""
+    pair = F.regexp_extract(F.lower(before), r"(?:\p{L}+[^\p{L}\n]{1,3}|\n[^\p{L}\n]{0,4})\p{L}+[^\p{L}\n]{0,4}$", 0)
     return F.nullif(F.trim(F.regexp_replace(pair, r"[^\p{L}]+", " ")), F.lit(""))
 
 
