@@ -37,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places of all pieces in the training sequences."""
-    return packing.pack_documents(docs, word_tokenizer())
+    """Token ids of all pieces and their places: all that the training sequences are built from."""
+    return packing.pack_documents(docs, word_tokenizer(), keep_ids=True)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from walletsieve.llm import packing, pivotal_mix, shard_table, simhash, syncmers, token_rollups
+import corpus_pipeline
 from walletsieve.llm.queries import word_tokenizer
 from walletsieve.llm.tokens import Ids
 from walletsieve.operators.graph import component_labels
@@ -188,3 +189,8 @@ def test_empty_tables(spark):
     assert pivotal_mix.taken_words(none).count() == 0
     assert packing.pack_documents(none, word_tokenizer()).count() == 0
     assert shard_table.place(none, ["a"]).count() == 0
+def test_pipeline_returns_the_token_ids(spark):
+    rows = corpus_pipeline.pack_sequences(spark, _docs(spark, ["hello world " * 2_000]), "").collect()
+    assert all(r.length == len(r.ids) and r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in rows)
+
+

@@ -49,11 +49,11 @@ def pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, end: int =
                     ids = np.append(encode(text or ""), end).astype("<u4")
                     for start in range(0, len(ids), sequence):
                         piece = ids[start : start + sequence]
-                        rows.append((doc, start, len(piece), zlib.crc32(piece.tobytes()), len(ids)) + ((piece.astype("int64"),) if keep_ids else ()))
+                        rows.append((doc, start, len(piece), zlib.crc32(piece.tobytes()), len(ids)) + ((piece.astype("int32"),) if keep_ids else ()))
                 out = pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", *(["ids"] if keep_ids else [])])
                 yield out.astype({"doc_id": "Int64"})
 
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECES + (", ids array<long>" if keep_ids else ""))
+    return docs.select("doc_id", "text").mapInPandas(cut, PIECES + (", ids array<int>" if keep_ids else ""))
 
 
 def placements(histogram: dict[int, int], sequence: int = SEQUENCE) -> list[tuple[int, int, int, int, int]]:
@@ -102,6 +102,6 @@ def pack(cut: DataFrame, sequence: int = SEQUENCE, group: int = GROUP) -> DataFr
     return found.select(*cut.columns, (F.col("_first") + rank - F.col("_rank")).alias("sequence_id"), "offset")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Every piece of every document with its place in the training sequences."""
-    return pack(pieces(docs, tokenizer))
+def pack_documents(docs: DataFrame, tokenizer: str, keep_ids: bool = False) -> DataFrame:
+    """Every piece of every document with its place in the training sequences; ``keep_ids`` adds its token ids as ``ids``."""
+    return pack(pieces(docs, tokenizer, keep_ids=keep_ids))
