@@ -51,6 +51,14 @@ def test_boilerplate_depletes_documents(spark):
     assert cleaned[0] == texts[0] and cleaned[1] == own[1] and 20 not in cleaned
 
 
+def test_boilerplate_of_a_large_host_is_found(spark):
+    menu = "Home News Sport Weather Travel Contact Imprint"
+    docs = spark.range(4_000).select(F.col("id").alias("doc_id"), F.lit("host").alias("source"),
+                                     F.when(F.col("id") < 150, F.concat(F.lit(menu + "\n"), F.col("id").cast("string"))).otherwise("other").alias("text"))
+    lost = {r.doc_id: r.lost_chars for r in line_frequency.judge(docs).where("doc_id < 150").collect()}
+    assert lost[0] == 0 and all(lost[i] >= len(menu) for i in range(1, 150))
+
+
 def test_estimated_rates_recover_the_labellers():
     # 900 clean texts without flags, 100 bad ones on which labellers 0 to 2 fire in overlapping pairs
     good, rates = weak_labels.estimate({0: 900, 0b011: 40, 0b101: 30, 0b110: 30})

@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from ..plans.workspace import stored
 from .text import let, words
 
-#: A line is boilerplate when over this share of its host's documents have it ...
+#: A line is boilerplate when over this share of its host's documents have it, and over this many ...
 HOST_SHARE = 0.05
-#: ... and over this many documents.
 HOST_DOCUMENTS = 10
+#: ... or, however large the host is, when over this many documents have it.
+MANY_DOCUMENTS = 100
 #: Share of its characters that a document may lose before it is depleted.
 MAX_LOSS = 0.5
 MIN_WORDS = 50
@@ -96,7 +97,7 @@ def common_lines(measured: DataFrame) -> DataFrame:
     return (
         counted.where(F.col("n_docs") > HOST_DOCUMENTS)
         .join(hosts, "host")
-        .where(F.col("n_docs") > HOST_SHARE * F.col("host_docs"))
+        .where(F.col("n_docs") > F.least(HOST_SHARE * F.col("host_docs"), F.lit(MANY_DOCUMENTS)))
         .drop("host_docs")
     )
 
