@@ -97,6 +97,26 @@ def test_shared_passage_stays_once(spark):
     assert got[900].text is None and got[901].text == "" and got[903].kept == "x"
 
 
+def test_passages_without_pauses_are_found(spark):
+    rnd = random.Random(8)
+    prose = lambda n: " ".join("".join(rnd.choices("abcdefghij", k=rnd.randint(2, 9))) for _ in range(n))
+    texts, passages = [], []
+    for _ in range(150):
+        passages.append(prose(51))
+        texts += [f"{prose(40)} {passages[-1]} {prose(40)}" for _ in range(2)]
+    got = {r.doc_id: r for r in line_chunks.remove_repeats(_docs(spark, texts)).where("doc_id < 300").collect()}
+    assert all(got[2 * i].removed_chars == 0 for i in range(150))
+    shares = [got[2 * i + 1].removed_chars / len(p) for i, p in enumerate(passages)]
+    assert sum(s < 0.5 for s in shares) <= 1 and sum(shares) > 0.8 * 150 and max(shares) < 1.05
+
+
+def test_phrases_inside_sentences_stay(spark):
+    rnd = random.Random(9)
+    prose = lambda: " ".join("".join(rnd.choices("abcdefghij", k=6)) for _ in range(30))
+    texts = [f"{prose()} for the first time in more than a hundred and twenty years {prose()}" for _ in range(20)]
+    assert line_chunks.remove_repeats(_docs(spark, texts)).where("doc_id < 20 and removed_chars > 0").count() == 0
+
+
 def test_repeats_of_empty_table(spark):
     assert line_chunks.remove_repeats(_docs(spark, []).limit(0)).count() == 0
 

@@ -1,16 +1,18 @@
 """Removal of passages that repeat across documents, found by content-defined chunks of lines.
 
-A text is broken into lines, at line ends and at the pauses inside long
-lines, since web text often keeps a paragraph on one line.  A rolling hash over
+A text is broken into short lines: at line ends, at pauses, and after about every
+third pair of words, chosen by the pair's hash, since web text often keeps a
+paragraph on one line and a passage may have few pauses.  A rolling hash over
 neighbouring line hashes is cut where it has a local minimum, and once more
 where it has a local maximum, so that a short passage too holds a whole chunk of
 one kind.  The cuts depend only on the lines around them, so a passage is cut
 alike wherever it stands, and every chunk has at least two lines.
 
-Chunks whose hash occurs more than once are candidates.  Their texts, and the
-texts of the longer lines in and next to them (a passage rarely starts at a cut),
-are then grouped by their actual bytes.  The first occurrence stays, by document id and
-position; all others are removed.
+Chunks whose hash occurs more than once are candidates.  A passage rarely starts
+at a cut, so the lines next to a chunk are candidates too, a few neighbours at a time.
+The texts of all candidates are then grouped by their 128-bit digests.  The first occurrence stays, by document id and position; the others
+are removed where they make up a long stretch, or a shorter one between two pauses:
+phrases that recur inside sentences are no passages.
 
 Everything is built-in functions.  Counts are combined before each shuffle, so a
 passage that a third of all documents share weighs no more than another.
@@ -25,18 +27,36 @@ from pyspark.sql import functions as F
 from ..plans.workspace import stored
 from .text import let
 
-#: Texts shorter than this repeat by chance and stay.
+#: Texts shorter than this repeat by chance and stay ...
 MIN_CHARS = 30
-MIN_LINE_CHARS = 16
+#: ... and so do those shorter than this that start or end inside a sentence.
+MIN_INNER_CHARS = 100
 #: Lines on either side of a repeated chunk that may belong to the same passage.
-MARGIN = 8
+MARGIN = 12
+#: Lines that are compared at a time there.
+WINDOW = 3
+#: One pair of words in so many ends a line.
+PAIRS = 3
 
-_PAUSE = r"(?<=\n)|(?<=[.,;:?] )"
+_PAUSE = r"(\n|[.,;:?] )$"
 _KEY = ["doc_id", "text_hash"]
 
 
 def _lines(text):
-    return F.split(text, _PAUSE)
+    """The lines of ``text`` with all their characters."""
+
+    def broken(words):
+        def last(word, i):
+            chosen = F.xxhash64(F.get(words, i - 1), word) % PAIRS == 0
+            return chosen | word.endswith("\n") | F.substring(word, -2, 2).isin(". ", ", ", "; ", ": ", "? ") | (i == F.size(words) - 1)
+
+        def joined(ends):
+            start = lambda i: F.coalesce(F.get(ends, i - 1), F.lit(0))
+            return F.transform(ends, lambda end, i: F.array_join(F.slice(words, start(i) + 1, end - start(i)), ""))
+
+        return let(F.array_compact(F.transform(words, lambda word, i: F.when(last(word, i), i + 1))), joined)
+
+    return let(F.split(text, r"(?<=[ \n])"), broken)
 
 
 def chunks(lines):
@@ -73,16 +93,18 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     marked = each.join(twice, "hash").groupBy(*_KEY).agg(F.collect_set(F.struct("start", "size")).alias("marked"))
 
     lines = F.col("lines")
+    up_to = lambda start, stop: F.sequence(F.greatest(start, F.lit(0)), F.least(stop, F.size(lines)) - 1)
+    within = F.flatten(F.transform("marked", lambda c: up_to(c["start"], c["start"] + c["size"])))
+    around = F.flatten(F.transform("marked", lambda c: up_to(c["start"] - MARGIN, c["start"] + c["size"] + MARGIN)))
+    edges = F.flatten(F.transform(F.array_except(around, within), lambda i: up_to(i - WINDOW + 1, i + 1)))
+    windows = F.transform(F.array_distinct(edges), lambda i: F.struct(i.alias("start"), F.least(F.lit(WINDOW), F.size(lines) - i).alias("size")))
     whole = F.transform("marked", lambda c: F.struct(c["start"].alias("start"), c["size"].alias("size")))
-    around = F.flatten(F.transform("marked", lambda c: F.sequence(
-        F.greatest(c["start"] - MARGIN, F.lit(0)), F.least(c["start"] + c["size"] + MARGIN, F.size(lines)) - 1)))
-    single = F.transform(F.array_distinct(around), lambda i: F.struct(i.alias("start"), F.lit(1).alias("size")))
+    text = F.rtrim(F.rtrim(F.array_join(F.slice(lines, F.col("start") + 1, F.col("size")), ""), F.lit("\n")))
     spans = (
         texts.join(marked, _same(texts, marked)).drop(marked["doc_id"], marked["text_hash"])
         .withColumn("lines", _lines(F.col("text")))
-        .select(*_KEY, "lines", F.inline(F.concat(whole, single)))
-        .select(*_KEY, "start", "size", F.rtrim(F.rtrim(F.array_join(F.slice(lines, F.col("start") + 1, F.col("size")), ""), F.lit("\n"))).alias("span"))
-        .where(F.length("span") >= F.when(F.col("size") > 1, MIN_CHARS).otherwise(MIN_LINE_CHARS))
+        .select(*_KEY, "lines", F.inline(F.array_union(whole, F.filter(windows, lambda w: w["size"] > 1))))
+        .select(*_KEY, "start", "size", F.unhex(F.md5(text)).alias("span"))
     )
     spans = stored(spans, "line_chunks")
     place = F.struct(*_KEY, "start")
@@ -100,12 +122,29 @@ def _same(a: DataFrame, b: DataFrame):
     return a["doc_id"].eqNullSafe(b["doc_id"]) & (a["text_hash"] == b["text_hash"])
 
 
+def _passages(lines, removed):
+    """``start, end`` of the stretches of ``removed`` lines that are long enough to go."""
+
+    def stretches(at):
+        starts = F.filter(at, lambda x, i: ~F.coalesce(F.get(at, i - 1) == x - 1, F.lit(False)))
+        ends = F.filter(at, lambda x, i: ~F.coalesce(F.get(at, i + 1) == x + 1, F.lit(False)))
+        return F.zip_with(starts, ends, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
+
+    def long_enough(s):
+        chars = F.length(F.array_join(F.slice(lines, s["start"] + 1, s["end"] - s["start"] + 1), ""))
+        starts = (s["start"] == 0) | F.get(lines, s["start"] - 1).rlike(_PAUSE)
+        ends = (s["end"] >= F.size(lines) - 1) | F.get(lines, s["end"]).rlike(_PAUSE)
+        return chars >= F.when(starts & ends, MIN_CHARS).otherwise(MIN_INNER_CHARS)
+
+    return F.filter(let(F.sort_array(removed), stretches), long_enough)
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` without the passages that an earlier document, or the same one earlier, has; adds ``removed_chars``."""
     removed = stored(repeated_lines(docs), "line_chunks").withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash", "removed": "_removed"})
     same = docs["doc_id"].eqNullSafe(removed["_id"]) & (F.xxhash64(docs["text"]) == removed["_hash"])
-    gone = F.array_join(F.filter("_lines", lambda _, i: ~F.array_contains("_removed", i)), "")
+    rest_of = lambda gone: F.array_join(F.filter("_lines", lambda _, i: ~F.exists(gone, lambda s: i.between(s["start"], s["end"]))), "")
     joined = docs.drop("removed_chars").join(removed, same, "left").withColumn("_lines", F.when(F.col("_removed").isNotNull(), _lines(docs["text"])))
-    cleaned = joined.withColumn("_text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(gone))
+    cleaned = joined.withColumn("_text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(let(_passages(F.col("_lines"), F.col("_removed")), rest_of)))
     rest = [F.col("_text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "removed_chars"]
     return cleaned.select(*rest, F.coalesce(F.length("text") - F.length("_text"), F.lit(0)).cast("long").alias("removed_chars"))
