@@ -7,9 +7,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from walletsieve.llm import packing, pivotal_mix, shard_table, simhash, syncmers, token_rollups
 import corpus_pipeline
+from walletsieve.llm import packing, pivotal_mix, shard_table, simhash, syncmers, token_rollups
 from walletsieve.llm.queries import word_tokenizer
 from walletsieve.llm.tokens import Ids
 from walletsieve.operators.graph import component_labels
@@ -152,6 +153,13 @@ def test_mix_meets_targets(spark, group):
         assert abs(taken[r.source] - r.target) <= largest[r.source] + 1e-6
 
 
+def test_mix_takes_long_and_short_documents_alike(spark):
+    size = F.when(F.col("id") % 10 == 0, 20).when(F.col("id") % 10 == 1, 5000).otherwise(300)
+    docs = spark.range(5_000).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"), F.repeat(F.lit("w "), size).alias("text"))
+    taken = pivotal_mix.copies(docs, weights=(1,), total=0.1, group=1_000).groupBy("size").agg(F.avg("copies").alias("share")).collect()
+    assert len(taken) == 3 and all(r.share == pytest.approx(0.1, abs=0.03) for r in taken)
+
+
 def test_mix_repeats_documents_as_decided(spark):
     docs = _docs(spark, ["some words here", "and others", "third"])
     want = {r.doc_id: r.copies * r.times for r in pivotal_mix.copies(docs).collect() if r.copies}
@@ -183,14 +191,14 @@ def test_packing_is_an_exact_round_trip(spark):
     assert sum(r.length for r in rows) > 0.97 * 2048 * (len(spans) - 1)
 
 
+def test_pipeline_returns_the_token_ids(spark):
+    rows = corpus_pipeline.pack_sequences(spark, _docs(spark, ["hello world " * 2_000]), "").collect()
+    assert all(r.length == len(r.ids) and r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in rows)
+
+
 def test_empty_tables(spark):
     none = _docs(spark).limit(0)
     assert simhash.near_duplicates(none).count() == 0
     assert pivotal_mix.taken_words(none).count() == 0
     assert packing.pack_documents(none, word_tokenizer()).count() == 0
     assert shard_table.place(none, ["a"]).count() == 0
-def test_pipeline_returns_the_token_ids(spark):
-    rows = corpus_pipeline.pack_sequences(spark, _docs(spark, ["hello world " * 2_000]), "").collect()
-    assert all(r.length == len(r.ids) and r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in rows)
-
-

@@ -58,6 +58,11 @@ def targets(sizes: DataFrame, weights=WEIGHTS, total=TOTAL, most=MAX_COPIES) ->
     return settled.select("source", "source_size", target.alias("target"))
 
 
+def _random(purpose):
+    """A number from 0 to 1 for each document, independent of those for other purposes."""
+    return F.shiftrightunsigned(F.xxhash64("doc_id", "text_hash", F.lit(purpose)), 11) / F.lit(float(1 << 53))
+
+
 def pair_off(size: np.ndarray, share: np.ndarray, chance: np.ndarray) -> np.ndarray:
     """Shares after exchanging words between neighbours until at most one lies strictly between 0 and 1."""
     share = share.tolist()
@@ -83,7 +88,7 @@ def pair_off(size: np.ndarray, share: np.ndarray, chance: np.ndarray) -> np.ndar
 
 
 def _pair_group(rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.sort_values(["chance", "doc_id", "text_hash"], ignore_index=True)
+    rows = rows.sort_values(["place", "doc_id", "text_hash"], ignore_index=True)
     rows["share"] = pair_off(rows["size"].to_numpy() * rows["times"].to_numpy(), rows["share"].to_numpy(), rows["chance"].to_numpy())
     return rows
 
@@ -95,17 +100,18 @@ def copies(docs: DataFrame, weights=WEIGHTS, total=TOTAL, most=MAX_COPIES, group
     wanted = targets(sizes.select("source", (F.col("size") * F.col("times")).alias("size")), weights, total, most)
     groups = max(1, -(-sizes.count() // group))
     mean = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    random = F.shiftrightunsigned(F.xxhash64("doc_id", "text_hash", F.lit("mix")), 11) / F.lit(float(1 << 53))
     rows = (
         sizes.join(wanted, sizes["source"].eqNullSafe(wanted["source"])).drop(wanted["source"])
         .withColumn("whole", F.floor(mean))
         .withColumn("share", F.when(F.col("size") > 0, mean - F.floor(mean)).otherwise(0.0))
-        .withColumn("chance", random)
+        .withColumn("place", _random("place"))
         .withColumn("part", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(groups)))
     )
     decided = []
     open_share = (F.col("share") > 0) & (F.col("share") < 1)
     while True:
+        # who meets whom must not tell who gives, nor one meeting how the next ends
+        rows = rows.withColumn("chance", _random(f"meeting {len(decided)}"))
         rows = stored(rows.groupBy("source", "part").applyInPandas(_pair_group, rows.schema), "mix")
         if groups == 1:
             break
@@ -114,8 +120,8 @@ def copies(docs: DataFrame, weights=WEIGHTS, total=TOTAL, most=MAX_COPIES, group
         rows = rows.where(open_share).withColumn("part", F.pmod("part", F.lit(groups)))
     for done in decided:
         rows = rows.union(done)
-    taken = F.col("whole") + F.when(F.col("chance") < F.col("share"), 1).otherwise(0)
-    return rows.withColumn("copies", taken.cast("long")).drop("whole", "share", "chance", "part")
+    taken = F.col("whole") + F.when(_random("last") < F.col("share"), 1).otherwise(0)
+    return rows.withColumn("copies", taken.cast("long")).drop("whole", "share", "place", "chance", "part")
 
 
 def taken_words(docs: DataFrame) -> DataFrame:
