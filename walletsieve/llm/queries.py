@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import line_chunks, line_frequency, packing, pivotal_mix, private_spans, shard_table, simhash, weak_labels
+from . import exact_copies, line_chunks, line_frequency, packing, pivotal_mix, private_spans, shard_table, simhash, weak_labels
 
 SHARDS = [f"shard-{i:03d}" for i in range(256)]
 
@@ -65,3 +65,9 @@ def private_data(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document with its place in the training sequences."""
     return packing.pack_documents(documents(spark, folder), word_tokenizer())
+
+
+def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the one that stays of all equal texts."""
+    found = exact_copies.groups(documents(spark, folder))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))

@@ -22,3 +22,15 @@ def word_count(text):
 def let(value, body):
     """``body(value)`` with ``value`` computed once for each row, however often ``body`` names it."""
     return F.transform(F.array(value), body)[0]
+
+
+def free_names(docs, *names):
+    """``names``, each with as many underscores in front as it takes to differ from every column of ``docs``."""
+    taken = {c.lower() for c in docs.columns}
+
+    def free(name):
+        while name.lower() in taken:
+            name = f"_{name}"
+        return name
+
+    return [free(n) for n in names]
