@@ -110,6 +110,43 @@ def test_passages_without_pauses_are_found(spark):
     assert sum(s < 0.5 for s in shares) <= 1 and sum(shares) > 0.8 * 150 and max(shares) < 1.05
 
 
+def test_exactly_the_shared_words_go(spark):
+    rnd = random.Random(11)
+    prose = lambda n: " ".join("".join(rnd.choices("abcdefghijklmnop", k=rnd.randint(4, 9))) for _ in range(n))
+    passages = [prose(n) for n in (60, 90, 200, 1500)]
+    texts, want = [], []
+    for i in range(60):
+        # the first documents, later ones with one or two of the passages, and whole copies with an own end
+        before, between, after = prose(rnd.randint(1, 50)), prose(20), prose(30)
+        one, other = (i, None) if i < 4 else rnd.sample(range(4), 2)
+        parts = [before, passages[one], between] + ([passages[other]] if i % 2 and i > 3 else []) + [after]
+        texts.append(" ".join(parts))
+        want.append(texts[-1] if i < 4 else " ".join(p for p in parts if p not in passages))
+    texts += [texts[0] + " one more end", "x " + texts[1]]
+    want += ["one more end", "x "]
+    got = {r.doc_id: r.text for r in line_chunks.remove_repeats(_docs(spark, texts)).where("doc_id < 100").collect()}
+    assert [i for i, text in enumerate(want) if got[i].strip() != text.strip()] == []
+
+
+def test_periodic_texts_keep_their_first_occurrence(spark):
+    verse = "The road goes on and on, down from the door where it began, and far ahead the road has gone. "
+    got = {r.doc_id: r for r in line_chunks.remove_repeats(_docs(spark, [verse * 40, verse * 3])).where("doc_id < 10").collect()}
+    assert got[0].text.startswith(verse) and got[0].removed_chars > 30 * len(verse)
+
+
+def test_cleaned_texts_are_computed_once(spark):
+    rest = line_chunks.remove_repeats(_docs(spark, ["a b"])).where("removed_chars = 0 or text like 'a%'")
+    plan = rest._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array_position") <= 2  # once for either side of a stretch
+
+
+def test_helper_columns_never_clash(spark):
+    names = ["key", "stretches", "_key", "first_id", "start", "hash", "chunks", "removed_chars"]
+    docs = _docs(spark, [PROSE.format(1) * 3, PROSE.format(1) * 3]).select("doc_id", "text", *[F.lit(n).alias(n) for n in names])
+    rest = line_chunks.remove_repeats(docs)
+    assert rest.columns == docs.columns and {r.hash for r in rest.collect()} == {"hash"}
+
+
 def test_phrases_inside_sentences_stay(spark):
     rnd = random.Random(9)
     prose = lambda: " ".join("".join(rnd.choices("abcdefghij", k=6)) for _ in range(30))

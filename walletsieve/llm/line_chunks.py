@@ -1,150 +1,204 @@
 """Removal of passages that repeat across documents, found by content-defined chunks of lines.
 
-A text is broken into short lines: at line ends, at pauses, and after about every
-third pair of words, chosen by the pair's hash, since web text often keeps a
-paragraph on one line and a passage may have few pauses.  A rolling hash over
-neighbouring line hashes is cut where it has a local minimum, and once more
-where it has a local maximum, so that a short passage too holds a whole chunk of
-one kind.  The cuts depend only on the lines around them, so a passage is cut
-alike wherever it stands, and every chunk has at least two lines.
-
-Chunks whose hash occurs more than once are candidates.  A passage rarely starts
-at a cut, so the lines next to a chunk are candidates too, a few neighbours at a time.
-The texts of all candidates are then grouped by their 128-bit digests.  The first occurrence stays, by document id and position; the others
-are removed where they make up a long stretch, or a shorter one between two pauses:
-phrases that recur inside sentences are no passages.
+A text is broken into short lines: at line ends, and inside them wherever the last
+letter of a word and the first of the next are of the same half of the alphabet, since web
+text often keeps a paragraph on one line.  A rolling hash over neighbouring
+line hashes is cut after each local minimum.  The cuts depend only on the lines
+around them, so a passage is cut alike wherever it stands.
+
+Only the hashes of chunks are counted over the whole corpus, and positions are
+carried on for those that occur twice or more.  The first occurrence stays, by document id and
+position.  Every later one meets the text of the first and is compared with
+it byte by byte; where they are equal, the words on either side are compared
+too, up to the first that differ, since a passage rarely starts or ends at a cut.  What
+is equal goes if it is a long stretch, or a shorter one between two pauses: phrases
+that recur inside sentences are no passages.
 
 Everything is built-in functions.  Counts are combined before each shuffle, so a
 passage that a third of all documents share weighs no more than another.
 
-Defined results: null and empty texts stay as they are; rows that repeat both id
-and text are one document and get the same result; other columns are kept.
+Defined results: null and empty texts, and documents without an id, stay as they are;
+rows that repeat both id and text are one document and get the same result; other
+columns are kept.
 """
 
+import string
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..plans.workspace import stored
-from .text import let
+from .text import free_names, let
 
 #: Texts shorter than this repeat by chance and stay ...
 MIN_CHARS = 30
 #: ... and so do those shorter than this that start or end inside a sentence.
 MIN_INNER_CHARS = 100
-#: Lines on either side of a repeated chunk that may belong to the same passage.
-MARGIN = 12
-#: Lines that are compared at a time there.
-WINDOW = 3
-#: One pair of words in so many ends a line.
-PAIRS = 3
-
+#: Lines on either side among which a cut's hash is the lowest.
+REACH = 2
+#: A cut this close to the edge of a passage may depend on what stands outside it.
+EDGE = REACH + 3
+
+_HALF = string.ascii_letters[::2] + string.digits[::2]
+_LINE_END = rf"(?<=[{_HALF}][ \n])(?=[{_HALF}])|(?<=[^{_HALF}][ \n])(?=[^{_HALF}])|(?<=\n)"
+_WORD_END = r"(?<=[ \n])"
 _PAUSE = r"(\n|[.,;:?] )$"
-_KEY = ["doc_id", "text_hash"]
 
 
 def _lines(text):
     """The lines of ``text`` with all their characters."""
+    return F.split(text, _LINE_END)
 
-    def broken(words):
-        def last(word, i):
-            chosen = F.xxhash64(F.get(words, i - 1), word) % PAIRS == 0
-            return chosen | word.endswith("\n") | F.substring(word, -2, 2).isin(". ", ", ", "; ", ": ", "? ") | (i == F.size(words) - 1)
 
-        def joined(ends):
-            start = lambda i: F.coalesce(F.get(ends, i - 1), F.lit(0))
-            return F.transform(ends, lambda end, i: F.array_join(F.slice(words, start(i) + 1, end - start(i)), ""))
+def _bare(text):
+    """``text`` without the blanks and line ends behind it, which differ at the end of a document."""
+    return F.rtrim(text, F.lit(" \n"))
 
-        return let(F.array_compact(F.transform(words, lambda word, i: F.when(last(word, i), i + 1))), joined)
 
-    return let(F.split(text, r"(?<=[ \n])"), broken)
+def _joined(parts, start, size):
+    """``size`` elements of ``parts`` from position ``start``, as one text."""
+    return F.array_join(F.slice(parts, F.greatest(start, F.lit(0)) + 1, F.greatest(size + F.least(start, F.lit(0)), F.lit(0))), "")
 
 
 def chunks(lines):
-    """``start, size, hash`` of each chunk of at least two lines; positions count from 0."""
+    """``start, size, before, after, hash`` of each chunk: its first line, its lines, and those of the chunks next to it."""
 
     def lowest(rolling):
         """Ends of chunks: the positions after each local minimum."""
-        least = lambda x, i: (i > 1) & (x < F.get(rolling, i - 1)) & (x <= F.coalesce(F.get(rolling, i + 1), x))
-        return F.filter(F.transform(rolling, lambda x, i: F.when(least(x, i), i + 1)), lambda i: i.isNotNull())
+        earlier = lambda x, i: [x < F.get(rolling, i - k) for k in range(1, REACH + 1)]
+        later = lambda x, i: [x <= F.coalesce(F.get(rolling, i + k), x) for k in range(1, REACH + 1)]
+
+        def end(x, i):
+            least = F.lit(True)
+            for condition in earlier(x, i) + later(x, i):
+                least = least & condition
+            return F.when(least, i + 1)
+
+        return F.array_compact(F.transform(rolling, end))
 
     def cut(hashes):
         def between(ends):
-            def span(end, i):
-                start = F.coalesce(F.get(ends, i - 1), F.lit(0))
-                return F.struct(start.alias("start"), (end - start).alias("size"), F.xxhash64(F.slice(hashes, start + 1, end - start)).alias("hash"))
+            at = lambda i: F.coalesce(F.get(ends, i), F.when(i < 0, 0).otherwise(F.size(hashes)))
 
-            return F.transform(ends, span)
+            def span(end, i):
+                start = at(i - 1)
+                return F.struct(
+                    start.alias("start"), (end - start).alias("size"), (start - at(i - 2)).alias("before"), (at(i + 1) - end).alias("after"),
+                    F.xxhash64(F.slice(hashes, start + 1, end - start)).alias("hash"),
+                )
 
-        def chunked(rolling):
-            return let(F.array_append(let(rolling, lowest), F.size(hashes)), between)
+            return F.filter(F.transform(ends, span), lambda c: c["size"] > 1)
 
         rolling = F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i - 1)))
-        return F.filter(F.concat(chunked(rolling), chunked(F.transform(rolling, F.bitwise_not))), lambda c: c["size"] > 1)
-
-    return let(F.transform(lines, lambda x: F.xxhash64(F.rtrim(F.rtrim(x, F.lit("\n"))))), cut)
-
-
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_hash, removed``: the positions of the lines that each document loses."""
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    found = stored(texts.select(*_KEY, chunks(_lines(F.col("text"))).alias("chunks")), "line_chunks")
-    each = found.select(*_KEY, F.inline("chunks"))
-    twice = each.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    marked = each.join(twice, "hash").groupBy(*_KEY).agg(F.collect_set(F.struct("start", "size")).alias("marked"))
-
-    lines = F.col("lines")
-    up_to = lambda start, stop: F.sequence(F.greatest(start, F.lit(0)), F.least(stop, F.size(lines)) - 1)
-    within = F.flatten(F.transform("marked", lambda c: up_to(c["start"], c["start"] + c["size"])))
-    around = F.flatten(F.transform("marked", lambda c: up_to(c["start"] - MARGIN, c["start"] + c["size"] + MARGIN)))
-    edges = F.flatten(F.transform(F.array_except(around, within), lambda i: up_to(i - WINDOW + 1, i + 1)))
-    windows = F.transform(F.array_distinct(edges), lambda i: F.struct(i.alias("start"), F.least(F.lit(WINDOW), F.size(lines) - i).alias("size")))
-    whole = F.transform("marked", lambda c: F.struct(c["start"].alias("start"), c["size"].alias("size")))
-    text = F.rtrim(F.rtrim(F.array_join(F.slice(lines, F.col("start") + 1, F.col("size")), ""), F.lit("\n")))
-    spans = (
-        texts.join(marked, _same(texts, marked)).drop(marked["doc_id"], marked["text_hash"])
-        .withColumn("lines", _lines(F.col("text")))
-        .select(*_KEY, "lines", F.inline(F.array_union(whole, F.filter(windows, lambda w: w["size"] > 1))))
-        .select(*_KEY, "start", "size", F.unhex(F.md5(text)).alias("span"))
-    )
-    spans = stored(spans, "line_chunks")
-    place = F.struct(*_KEY, "start")
-    firsts = spans.groupBy("span").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    return (
-        spans.join(firsts, "span")
-        .where(~place.eqNullSafe(F.col("first")))
-        .select(*_KEY, F.explode(F.sequence(F.col("start"), F.col("start") + F.col("size") - 1)).alias("line"))
-        .groupBy(*_KEY)
-        .agg(F.collect_set("line").alias("removed"))
+        return let(F.array_append(let(rolling, lowest), F.size(hashes)), between)
+
+    return let(F.transform(lines, lambda x: F.xxhash64(_bare(x))), cut)
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """``doc_id, start, size, before, after, first_id, first_start``: runs of chunks that an earlier place has alike."""
+    texts = docs.select("doc_id", "text").where("doc_id is not null")
+    found = stored(texts.select("doc_id", chunks(_lines(F.col("text"))).alias("chunks")), "line_chunks")
+    twice = found.select(F.explode("chunks.hash").alias("hash")).groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+    marks = stored(found.select("doc_id", F.inline("chunks")).join(twice, "hash"), "line_chunks")
+    firsts = marks.groupBy("hash").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+    later = marks.join(firsts, "hash").where(F.struct("doc_id", "start") != F.col("first"))
+
+    # neighbouring chunks whose first places are neighbours too are one stretch
+    chunk = F.struct("start", "size", "before", "after", F.col("first.doc_id").alias("first_id"), F.col("first.start").alias("first_start"))
+    per_document = later.groupBy("doc_id").agg(F.array_sort(F.collect_set(chunk)).alias("chunks"))
+
+    def follows(b, a):
+        next_to = (b["start"] == a["start"] + a["size"]) & (b["first_start"] == a["first_start"] + a["size"])
+        return F.coalesce(next_to & (b["first_id"] == a["first_id"]), F.lit(False))
+
+    heads = F.filter("chunks", lambda c, i: ~follows(c, F.get("chunks", i - 1)))
+    tails = F.filter("chunks", lambda c, i: ~follows(F.get("chunks", i + 1), c))
+    whole = lambda a, b: F.struct(
+        a["start"].alias("start"), (b["start"] + b["size"] - a["start"]).alias("size"), a["before"].alias("before"), b["after"].alias("after"),
+        a["first_id"].alias("first_id"), a["first_start"].alias("first_start"),
     )
+    return per_document.select("doc_id", F.inline(F.zip_with(heads, tails, whole)))
 
 
-def _same(a: DataFrame, b: DataFrame):
-    return a["doc_id"].eqNullSafe(b["doc_id"]) & (a["text_hash"] == b["text_hash"])
+def first_texts(docs: DataFrame, stretches: DataFrame) -> DataFrame:
+    """``doc_id, stretches``: for each stretch its place and, from its first place, the text and what stands around it."""
+    firsts = docs.select(F.col("doc_id").alias("first_id"), F.col("text").alias("first_text"))
+    start, size = F.col("first_start"), F.col("size")
+    before_lines, after_lines = F.col("before") + EDGE, F.col("after") + EDGE
 
+    def taken(lines):
+        # within one document the stretch must not grow back into its first occurrence
+        before = F.when(F.col("first_id") != F.col("doc_id"), _joined(lines, start - before_lines, before_lines)).otherwise("")
+        after = _joined(lines, start + size, after_lines)
+        return F.struct("start", "size", before.alias("before"), _joined(lines, start, size).alias("text"), after.alias("after"))
 
-def _passages(lines, removed):
-    """``start, end`` of the stretches of ``removed`` lines that are long enough to go."""
+    joined = stretches.join(firsts, "first_id")
+    return joined.select("doc_id", let(_lines(F.col("first_text")), taken).alias("stretch")).groupBy("doc_id").agg(F.collect_set("stretch").alias("stretches"))
 
-    def stretches(at):
-        starts = F.filter(at, lambda x, i: ~F.coalesce(F.get(at, i - 1) == x - 1, F.lit(False)))
-        ends = F.filter(at, lambda x, i: ~F.coalesce(F.get(at, i + 1) == x + 1, F.lit(False)))
-        return F.zip_with(starts, ends, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
+
+def _alike(words, others):
+    """How many characters of ``words`` come before the first word that differs from ``others``."""
+
+    def length(differs):
+        return F.length(F.array_join(F.slice(words, 1, F.when(differs > 0, differs.cast("int") - 1).otherwise(F.size(words))), ""))
+
+    equal = F.zip_with(words, others, lambda a, b: F.coalesce(_bare(a) == _bare(b), F.lit(False)))
+    return let(F.array_position(equal, False), length)
+
+
+def _verified(text, lines, stretch):
+    """``start, end`` in characters of what ``text`` shares with the first place of ``stretch``, or null."""
+    own = _joined(lines, stretch["start"], stretch["size"])
+
+    def grown(start):
+        end = start + F.length(own)
+        before = F.substring(text, F.greatest(start - F.length(stretch["before"]), F.lit(1)), F.least(start, F.length(stretch["before"]) + 1))
+        after = F.substring(text, end + 1, F.length(stretch["after"]) + 1)
+        backwards = lambda part: F.reverse(F.split(part, _WORD_END))
+        left = F.when((start > 0) & (stretch["before"] != ""), _alike(F.filter(backwards(before), lambda w: w != ""), F.filter(backwards(stretch["before"]), lambda w: w != ""))).otherwise(0)
+        right = F.when(F.length(after) > 0, _alike(F.split(after, _WORD_END), F.split(stretch["after"], _WORD_END))).otherwise(0)
+        return F.struct((start - left).alias("start"), (end + right).alias("end"))
+
+    return F.when(_bare(own) == _bare(stretch["text"]), let(F.length(_joined(lines, F.lit(0), stretch["start"])), grown))
+
+
+def _passages(text, spans):
+    """``start, end`` of the united ``spans`` that are long enough to go."""
+
+    def unite(done, s):
+        last = F.get(done, F.size(done) - 1)
+        joined = F.struct(last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"))
+        apart = (F.size(done) == 0) | (last["end"] < s["start"])
+        return F.when(apart, F.array_append(done, s)).otherwise(F.array_append(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), joined))
 
     def long_enough(s):
-        chars = F.length(F.array_join(F.slice(lines, s["start"] + 1, s["end"] - s["start"] + 1), ""))
-        starts = (s["start"] == 0) | F.get(lines, s["start"] - 1).rlike(_PAUSE)
-        ends = (s["end"] >= F.size(lines) - 1) | F.get(lines, s["end"]).rlike(_PAUSE)
-        return chars >= F.when(starts & ends, MIN_CHARS).otherwise(MIN_INNER_CHARS)
+        starts = (s["start"] == 0) | F.substring(text, F.greatest(s["start"] - 1, F.lit(1)), F.lit(2)).rlike(_PAUSE)
+        ends = (s["end"] >= F.length(text)) | F.substring(text, s["end"] - 1, F.lit(2)).rlike(_PAUSE)
+        return s["end"] - s["start"] >= F.when(starts & ends, MIN_CHARS).otherwise(MIN_INNER_CHARS)
+
+    none = F.array().cast("array<struct<start:int,end:int>>")
+    return F.filter(F.aggregate(F.array_sort(F.array_compact(spans)), none, unite), long_enough)
+
 
-    return F.filter(let(F.sort_array(removed), stretches), long_enough)
+def _without(text, passages):
+    """``text`` without ``passages``."""
+    start = lambda i: F.coalesce(F.get(passages, i - 1)["end"], F.lit(0))
+    kept = F.transform(passages, lambda p, i: F.substring(text, start(i) + 1, p["start"] - start(i)))
+    return F.concat(F.array_join(kept, ""), F.substring(text, start(F.size(passages)) + 1, F.length(text)))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` without the passages that an earlier document, or the same one earlier, has; adds ``removed_chars``."""
-    removed = stored(repeated_lines(docs), "line_chunks").withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash", "removed": "_removed"})
-    same = docs["doc_id"].eqNullSafe(removed["_id"]) & (F.xxhash64(docs["text"]) == removed["_hash"])
-    rest_of = lambda gone: F.array_join(F.filter("_lines", lambda _, i: ~F.exists(gone, lambda s: i.between(s["start"], s["end"]))), "")
-    joined = docs.drop("removed_chars").join(removed, same, "left").withColumn("_lines", F.when(F.col("_removed").isNotNull(), _lines(docs["text"])))
-    cleaned = joined.withColumn("_text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(let(_passages(F.col("_lines"), F.col("_removed")), rest_of)))
-    rest = [F.col("_text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "removed_chars"]
-    return cleaned.select(*rest, F.coalesce(F.length("text") - F.length("_text"), F.lit(0)).cast("long").alias("removed_chars"))
+    docs = docs.drop("removed_chars")
+    key, stretches = free_names(docs, "key", "stretches")
+    shared = first_texts(docs, stored(repeated_stretches(docs), "line_chunks")).withColumnsRenamed({"doc_id": key, "stretches": stretches})
+    text = F.col("text")
+    spans = let(_lines(text), lambda lines: F.transform(stretches, lambda s: _verified(text, lines, s)))
+    cleaned = F.when(F.col(stretches).isNull(), text).otherwise(let(let(spans, lambda s: _passages(text, s)), lambda p: _without(text, p)))
+    lost = lambda rest: F.coalesce(F.length(text) - F.length(rest), F.lit(0)).cast("long")
+    result = F.transform(F.array(cleaned), lambda rest: F.struct(rest.alias("text"), lost(rest).alias("removed_chars")))
+    # generated, not projected: conditions on the new columns can't make Spark compute a text again
+    others = [c for c in docs.columns if c != "text"]
+    joined = docs.join(shared, docs["doc_id"] == shared[key], "left").select(*[docs[c] for c in others], F.inline(result))
+    return joined.select(*docs.columns, "removed_chars")
