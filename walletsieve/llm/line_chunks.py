@@ -36,69 +36,64 @@ MIN_CHARS = 30
 MIN_INNER_CHARS = 100
 #: Lines on either side among which a cut's hash is the lowest.
 REACH = 2
-#: A cut this close to the edge of a passage may depend on what stands outside it.
-EDGE = REACH + 3
 
 _HALF = string.ascii_letters[::2] + string.digits[::2]
-_LINE_END = rf"(?<=[{_HALF}][ \n])(?=[{_HALF}])|(?<=[^{_HALF}][ \n])(?=[^{_HALF}])|(?<=\n)"
+_SAME_HALF = rf"(?<=[{_HALF}][ \n])(?=[{_HALF}])|(?<=[^{_HALF}][ \n])(?=[^{_HALF}])"
 _WORD_END = r"(?<=[ \n])"
+_LINE_END = rf"{_WORD_END}(?:(?<=\n)|{_SAME_HALF})"
 _PAUSE = r"(\n|[.,;:?] )$"
 
 
-def _lines(text):
-    """The lines of ``text`` with all their characters."""
-    return F.split(text, _LINE_END)
+def chunks(text):
+    """``start, size, before, after, hash`` of each chunk of at least two lines, in characters.
 
-
-def _bare(text):
-    """``text`` without the blanks and line ends behind it, which differ at the end of a document."""
-    return F.rtrim(text, F.lit(" \n"))
-
-
-def _joined(parts, start, size):
-    """``size`` elements of ``parts`` from position ``start``, as one text."""
-    return F.array_join(F.slice(parts, F.greatest(start, F.lit(0)) + 1, F.greatest(size + F.least(start, F.lit(0)), F.lit(0))), "")
-
-
-def chunks(lines):
-    """``start, size, before, after, hash`` of each chunk: its first line, its lines, and those of the chunks next to it."""
+    ``before`` and ``after`` reach over the two chunks next to it: of the cuts at
+    the edge of a passage up to two may depend on what stands outside.
+    """
 
     def lowest(rolling):
         """Ends of chunks: the positions after each local minimum."""
-        earlier = lambda x, i: [x < F.get(rolling, i - k) for k in range(1, REACH + 1)]
-        later = lambda x, i: [x <= F.coalesce(F.get(rolling, i + k), x) for k in range(1, REACH + 1)]
 
         def end(x, i):
             least = F.lit(True)
-            for condition in earlier(x, i) + later(x, i):
-                least = least & condition
+            for k in range(1, REACH + 1):
+                least = least & (x < F.get(rolling, i - k)) & (x <= F.coalesce(F.get(rolling, i + k), x))
             return F.when(least, i + 1)
 
         return F.array_compact(F.transform(rolling, end))
 
-    def cut(hashes):
-        def between(ends):
-            at = lambda i: F.coalesce(F.get(ends, i), F.when(i < 0, 0).otherwise(F.size(hashes)))
+    def rolled(hashes):
+        return F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i - 1)))
 
-            def span(end, i):
-                start = at(i - 1)
-                return F.struct(
-                    start.alias("start"), (end - start).alias("size"), (start - at(i - 2)).alias("before"), (at(i + 1) - end).alias("after"),
-                    F.xxhash64(F.slice(hashes, start + 1, end - start)).alias("hash"),
-                )
+    def cut(lines, hashes):
+        def measured(ends):
+            first = lambda i: F.coalesce(F.get(ends, i - 1), F.lit(0))
+            sizes = F.transform(ends, lambda end, i: F.length(F.array_join(F.slice(lines, first(i) + 1, end - first(i)), "")))
+            places = F.aggregate(sizes, F.array(F.lit(0)), lambda done, n: F.array_append(done, F.get(done, F.size(done) - 1) + n))
 
-            return F.filter(F.transform(ends, span), lambda c: c["size"] > 1)
+            def placed(at):
+                def span(end, i):
+                    start, stop = F.get(at, i), F.get(at, i + 1)
+                    return F.when(end - first(i) > 1, F.struct(
+                        start.alias("start"), (stop - start).alias("size"),
+                        (start - F.get(at, F.greatest(i - 2, F.lit(0)))).alias("before"),
+                        (F.get(at, F.least(i + 3, F.size(ends))) - stop).alias("after"),
+                        F.xxhash64(F.slice(hashes, first(i) + 1, end - first(i))).alias("hash"),
+                    ))
 
-        rolling = F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i - 1)))
-        return let(F.array_append(let(rolling, lowest), F.size(hashes)), between)
+                return F.array_compact(F.transform(ends, span))
 
-    return let(F.transform(lines, lambda x: F.xxhash64(_bare(x))), cut)
+            return let(places, placed)
+
+        return let(F.array_append(let(rolled(hashes), lowest), F.size(hashes)), measured)
+
+    return let(F.split(text, _LINE_END), lambda lines: let(F.transform(lines, lambda x: F.xxhash64(x)), lambda hashes: cut(lines, hashes)))
 
 
 def repeated_stretches(docs: DataFrame) -> DataFrame:
     """``doc_id, start, size, before, after, first_id, first_start``: runs of chunks that an earlier place has alike."""
     texts = docs.select("doc_id", "text").where("doc_id is not null")
-    found = stored(texts.select("doc_id", chunks(_lines(F.col("text"))).alias("chunks")), "line_chunks")
+    found = stored(texts.select("doc_id", chunks(F.col("text")).alias("chunks")), "line_chunks")
     twice = found.select(F.explode("chunks.hash").alias("hash")).groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
     marks = stored(found.select("doc_id", F.inline("chunks")).join(twice, "hash"), "line_chunks")
     firsts = marks.groupBy("hash").agg(F.min(F.struct("doc_id", "start")).alias("first"))
@@ -106,7 +101,7 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
 
     # neighbouring chunks whose first places are neighbours too are one stretch
     chunk = F.struct("start", "size", "before", "after", F.col("first.doc_id").alias("first_id"), F.col("first.start").alias("first_start"))
-    per_document = later.groupBy("doc_id").agg(F.array_sort(F.collect_set(chunk)).alias("chunks"))
+    per_document = later.groupBy("doc_id").agg(F.sort_array(F.collect_set(chunk)).alias("chunks"))
 
     def follows(b, a):
         next_to = (b["start"] == a["start"] + a["size"]) & (b["first_start"] == a["first_start"] + a["size"])
@@ -123,44 +118,40 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
 
 def first_texts(docs: DataFrame, stretches: DataFrame) -> DataFrame:
     """``doc_id, stretches``: for each stretch its place and, from its first place, the text and what stands around it."""
-    firsts = docs.select(F.col("doc_id").alias("first_id"), F.col("text").alias("first_text"))
-    start, size = F.col("first_start"), F.col("size")
-    before_lines, after_lines = F.col("before") + EDGE, F.col("after") + EDGE
-
-    def taken(lines):
-        # within one document the stretch must not grow back into its first occurrence
-        before = F.when(F.col("first_id") != F.col("doc_id"), _joined(lines, start - before_lines, before_lines)).otherwise("")
-        after = _joined(lines, start + size, after_lines)
-        return F.struct("start", "size", before.alias("before"), _joined(lines, start, size).alias("text"), after.alias("after"))
-
-    joined = stretches.join(firsts, "first_id")
-    return joined.select("doc_id", let(_lines(F.col("first_text")), taken).alias("stretch")).groupBy("doc_id").agg(F.collect_set("stretch").alias("stretches"))
+    place, end = F.col("first_start"), F.col("first_start") + F.col("size")
+    reach = F.least("before", place)
+    firsts = docs.select("doc_id", "text")
+    part = lambda start, size: F.substring("text", start + 1, size)
+    # within one document the stretch must not grow back into its first occurrence
+    before = F.when(F.col("first_id") != stretches["doc_id"], part(place - reach, reach)).otherwise("")
+    stretch = F.struct("start", "size", before.alias("before"), part(place, F.col("size")).alias("text"), part(end, F.col("after")).alias("after"))
+    joined = stretches.join(firsts, stretches["first_id"] == firsts["doc_id"])
+    return joined.select(stretches["doc_id"], stretch.alias("stretch")).groupBy("doc_id").agg(F.collect_set("stretch").alias("stretches"))
 
 
 def _alike(words, others):
     """How many characters of ``words`` come before the first word that differs from ``others``."""
 
-    def length(differs):
-        return F.length(F.array_join(F.slice(words, 1, F.when(differs > 0, differs.cast("int") - 1).otherwise(F.size(words))), ""))
-
-    equal = F.zip_with(words, others, lambda a, b: F.coalesce(_bare(a) == _bare(b), F.lit(False)))
-    return let(F.array_position(equal, False), length)
+    # the last word of a document has no blank behind it
+    bare = lambda word: F.rtrim(word, F.lit(" \n"))
 
+    def length(words):
+        differs = F.array_position(F.zip_with(words, others, lambda a, b: F.coalesce((a == b) | (bare(a) == bare(b)), F.lit(False))), False).cast("int")
+        return let(differs, lambda at: F.length(F.array_join(F.slice(words, 1, F.when(at > 0, at - 1).otherwise(F.size(words))), "")))
 
-def _verified(text, lines, stretch):
-    """``start, end`` in characters of what ``text`` shares with the first place of ``stretch``, or null."""
-    own = _joined(lines, stretch["start"], stretch["size"])
+    return let(words, length)
 
-    def grown(start):
-        end = start + F.length(own)
-        before = F.substring(text, F.greatest(start - F.length(stretch["before"]), F.lit(1)), F.least(start, F.length(stretch["before"]) + 1))
-        after = F.substring(text, end + 1, F.length(stretch["after"]) + 1)
-        backwards = lambda part: F.reverse(F.split(part, _WORD_END))
-        left = F.when((start > 0) & (stretch["before"] != ""), _alike(F.filter(backwards(before), lambda w: w != ""), F.filter(backwards(stretch["before"]), lambda w: w != ""))).otherwise(0)
-        right = F.when(F.length(after) > 0, _alike(F.split(after, _WORD_END), F.split(stretch["after"], _WORD_END))).otherwise(0)
-        return F.struct((start - left).alias("start"), (end + right).alias("end"))
 
-    return F.when(_bare(own) == _bare(stretch["text"]), let(F.length(_joined(lines, F.lit(0), stretch["start"])), grown))
+def _verified(text, stretch):
+    """``start, end`` of what ``text`` shares with the first place of ``stretch``, or null."""
+    start, end = stretch["start"], stretch["start"] + stretch["size"]
+    reach = F.least(start, F.length(stretch["before"]) + 1)
+    before, after = F.substring(text, start - reach + 1, reach), F.substring(text, end + 1, F.length(stretch["after"]) + 1)
+    words = lambda part: F.filter(F.split(part, _WORD_END), lambda word: word != "")
+    left = _alike(F.reverse(words(before)), F.reverse(words(stretch["before"])))
+    right = _alike(words(after), words(stretch["after"]))
+    equal = F.substring(text, start + 1, stretch["size"]) == stretch["text"]
+    return F.when(equal, F.struct((start - left).alias("start"), (end + right).alias("end")))
 
 
 def _passages(text, spans):
@@ -178,7 +169,7 @@ def _passages(text, spans):
         return s["end"] - s["start"] >= F.when(starts & ends, MIN_CHARS).otherwise(MIN_INNER_CHARS)
 
     none = F.array().cast("array<struct<start:int,end:int>>")
-    return F.filter(F.aggregate(F.array_sort(F.array_compact(spans)), none, unite), long_enough)
+    return F.filter(F.aggregate(F.sort_array(F.array_compact(spans)), none, unite), long_enough)
 
 
 def _without(text, passages):
@@ -194,11 +185,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     key, stretches = free_names(docs, "key", "stretches")
     shared = first_texts(docs, stored(repeated_stretches(docs), "line_chunks")).withColumnsRenamed({"doc_id": key, "stretches": stretches})
     text = F.col("text")
-    spans = let(_lines(text), lambda lines: F.transform(stretches, lambda s: _verified(text, lines, s)))
+    spans = F.transform(stretches, lambda s: _verified(text, s))
     cleaned = F.when(F.col(stretches).isNull(), text).otherwise(let(let(spans, lambda s: _passages(text, s)), lambda p: _without(text, p)))
     lost = lambda rest: F.coalesce(F.length(text) - F.length(rest), F.lit(0)).cast("long")
     result = F.transform(F.array(cleaned), lambda rest: F.struct(rest.alias("text"), lost(rest).alias("removed_chars")))
     # generated, not projected: conditions on the new columns can't make Spark compute a text again
     others = [c for c in docs.columns if c != "text"]
-    joined = docs.join(shared, docs["doc_id"] == shared[key], "left").select(*[docs[c] for c in others], F.inline(result))
-    return joined.select(*docs.columns, "removed_chars")
+    named = docs.where("doc_id is not null")
+    cleaned = named.join(shared, named["doc_id"] == shared[key], "left").select(*[named[c] for c in others], F.inline(result))
+    nameless = docs.where("doc_id is null").withColumn("removed_chars", F.lit(0).cast("long"))
+    return cleaned.select(*docs.columns, "removed_chars").union(nameless)
