@@ -53,13 +53,11 @@ def shortlist_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def script_twins(items: DataFrame, min_steps: int = MIN_STEPS) -> DataFrame:
-    """Wallets that took the same steps (chain and action) in the same order as another wallet.
+def placed_steps(items: DataFrame) -> DataFrame:
+    """``wallet, place, chain_id, action``: every wallet's steps, numbered from 1 in time order.
 
     A trail is never gathered in one place.  Each step gets its position from the
-    counts of the wallet's earlier days and its rank within the day, and a trail is
-    the sum of two 64-bit hashes over position and step, which combines before the
-    shuffle however long the trail of a busy wallet is.
+    counts of the wallet's earlier days and its rank within the day.
     """
     day = F.when(F.isnan("time_at") | F.col("time_at").isNull(), F.lit(LAST_DAY)).otherwise(F.floor(F.col("time_at") / SECONDS_PER_DAY))
     steps = wallet_items(items).select("wallet", day.alias("day"), "time_at", "chain_id", "action")
@@ -68,9 +66,17 @@ def script_twins(items: DataFrame, min_steps: int = MIN_STEPS) -> DataFrame:
     offsets = per_day.select("wallet", "day", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     within = W.partitionBy("wallet", "day").orderBy(F.asc_nulls_last("time_at"), "chain_id", "action")
     placed = steps.withColumn("place", F.row_number().over(within)).join(offsets, ["wallet", "day"])
-    place = F.col("before") + F.col("place")
-    code = [F.sum(F.xxhash64(F.lit(seed), place, "chain_id", "action").cast("decimal(38,0)")).alias(f"code{seed}") for seed in (1, 2)]
-    trails = placed.groupBy("wallet").agg(F.count(F.lit(1)).alias("steps"), *code).where(F.col("steps") >= min_steps)
+    return placed.select("wallet", (F.col("before") + F.col("place")).alias("place"), "chain_id", "action")
+
+
+def script_twins(items: DataFrame, min_steps: int = MIN_STEPS) -> DataFrame:
+    """Wallets that took the same steps (chain and action) in the same order as another wallet.
+
+    A trail is the sum of two 64-bit hashes over position and step, which combines before the
+    shuffle however long the trail of a busy wallet is.
+    """
+    code = [F.sum(F.xxhash64(F.lit(seed), "place", "chain_id", "action").cast("decimal(38,0)")).alias(f"code{seed}") for seed in (1, 2)]
+    trails = placed_steps(items).groupBy("wallet").agg(F.count(F.lit(1)).alias("steps"), *code).where(F.col("steps") >= min_steps)
     trail = ["steps", "code1", "code2"]
     groups = trails.groupBy(*trail).agg(F.min("wallet").alias("twin_group"), F.count(F.lit(1)).alias("twins")).where("twins > 1")
     return trails.join(groups, trail).select("wallet", "twin_group", "twins", "steps")

@@ -38,6 +38,10 @@ SCHEMAS = {
     "wallet_labels": _schema(("wallet", S), ("label", S), ("scraped_at", TS)),
     "action_rules": _schema(("rule_no", L), ("action", S), ("min_interactions", D)),
     "action_review": _schema(("action", S), ("verdict", S), ("note", S)),
+    "action_types": _schema(("action", S), ("action_type", S), ("review_round", I)),
+    "wallet_funding": _schema(
+        ("wallet", S), ("funder", S), ("funder_kind", S), ("funded_at", TS), ("amount_usd", D), ("first_use_s", L), ("median_gap_s", D),
+    ),
     "code_files": _schema(("repo_url", S), ("path", S), ("content", S)),
 }
 
