@@ -116,3 +116,15 @@ def test_bursts_cross_midnight_and_end_after_the_gap(spark):
     listed = spark.createDataFrame([(wallets[1],)], "wallet string")
     got = sorted((str(r.started_at), str(r.ended_at)[11:], r.wallets, r.blacklisted) for r in patterns.funding_bursts(funding, listed).collect())
     assert [(g[1], g[2], g[3]) for g in got] == [("00:30:00", 3, 1), ("02:00:01", 2, 0), ("00:00:00", 2, 0)]
+
+
+def test_only_unambiguous_entries_are_completed(spark):
+    whole = ["0x" + start + "0" * (40 - len(start)) for start in ("abcdef0123456", "abcdef0123457", "12", "9")]
+    listed = [" 0xABCDEF0123456", "0xabcdef012345", "0x1", "0x1", "0x77", "0x", None, whole[3], "0xabcdef0123456" + "0" * 26, "0x9g"]
+    blacklist = spark.createDataFrame([(w,) for w in listed], "wallet string")
+    known = spark.createDataFrame([(w,) for w in whole], "wallet string")
+    got = matching.blacklist_completion(blacklist, known, known.where(f"wallet = '{whole[2]}'"))
+    long = "0xabcdef0123456"
+    assert sorted(map(tuple, got.collect())) == [
+        ("0x1", 1, whole[2], True), ("0x77", 0, None, None), ("0xabcdef012345", 2, None, None), (long, 1, whole[0], False), (long + "0" * 26, 1, whole[0], False),
+    ]

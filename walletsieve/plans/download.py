@@ -6,14 +6,14 @@ from pyspark.sql.utils import AnalysisException
 from ..sources import paging
 
 
-def history_fetch(spark: SparkSession, registry: DataFrame, get_page: paging.GetPage, folder: str, **settings) -> DataFrame:
+def history_fetch(spark: SparkSession, registry: DataFrame, get_page: paging.GetPage, folder: str, chains: list[str] = paging.CHAINS, **settings) -> DataFrame:
     """Fetch what ``folder`` does not hold yet, add it there, and return all pages.
 
     Called again with the same folder, the job asks only for streams that are new
     to it or unfinished.  ``settings`` are those of :func:`paging.fetch_pages`.
     """
     path = f"{folder.rstrip('/')}/pages"
-    todo = paging.streams(registry)
+    todo = paging.streams(registry, chains)
     try:
         held = spark.read.parquet(path)
     except AnalysisException:  # the first run
