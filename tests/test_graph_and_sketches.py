@@ -6,6 +6,7 @@ import numpy as np
 
 from walletsieve.operators import graph, learning, sketches
 from walletsieve.plans import jobs
+from walletsieve.sources.tables import Inputs
 
 from .conftest import data_dir
 
@@ -135,3 +136,21 @@ def test_action_classifier_labels_reviewed_kinds(spark):
     got = {r.action: r.action_type for r in learning.classify_actions(items, review).collect()}
     assert set(got) == {"mintBatch", "swapExact"}
     assert got["mintBatch"] == "mint" and got["swapExact"] == "swap"
+
+
+def test_risk_separates_listed_wallets_of_the_tables(spark):
+    t = Inputs(spark, data_dir("sf0.1"))
+    scored = learning.held_out_risk(jobs._profile(t), t.wallet_funding).where("risk is not null").select("label", "risk")
+    ranks = scored.toPandas()
+    ranks["rank"] = ranks["risk"].rank()
+    listed = ranks["label"] == 1
+    n, m = listed.sum(), (~listed).sum()
+    assert (ranks["rank"][listed].sum() - n * (n + 1) / 2) / (n * m) > 0.8
+
+
+def test_later_reviews_confirm_the_proposed_types(spark):
+    types = Inputs(spark, data_dir("sf0.01")).action_types
+    later = types.where("review_round = 2")
+    proposed = learning.propose_types(later, types.where("review_round = 1")).withColumnRenamed("action_type", "proposed")
+    right = proposed.join(later, "action").where("proposed = action_type").count()
+    assert right > 0.95 * later.count()

@@ -26,6 +26,16 @@ SAMPLES = [
     "{'name': 'a', 'params': 'text'}",
     "{'name': 'a'}\n",
     "{'name': 'a\\x1bb', 'x': None}",
+    "{'name': 'a', 'params': ('x', 1,), 'y': (),}",
+    "{'name': 'a, )', 'params': [1, 2, ], }",
+    "{'gas': .5, 'fee': 5., 'n': 1_000, 'e': 1.e-5, 'name': '.5 1_000 (x,)'}",
+    "{'name': 'tab\there'}",
+    '{"name": "tab\there", "x": None}',
+    "{'name': 'smile \\U0001F600 \\U0001f601 \\U0001F600', 'x': None}",
+    "{'name': 'kept \\\\U0001F600 and \\U00000041'}",
+    "{'name': 'a', 'x': [,]}",
+    "{'name': 'a',, 'x': 1}",
+    "{'name': f(1)}",
     None,
 ]
 

@@ -20,7 +20,23 @@ from . import addresses
 TOKEN_PATTERN = r"""'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^'"]++"""
 
 # Python constants and their JSON spelling.
-PY_CONSTANTS = (("None", "null"), ("True", "true"), ("False", "false"))
+PY_CONSTANTS = ((r"\bNone\b", "null"), (r"\bTrue\b", "true"), (r"\bFalse\b", "false"))
+
+# Other Python spellings in bare runs and how JSON has them: tuples, a comma after the last
+# element, numbers with grouped digits or without digits on one side of the point.
+PY_SPELLINGS = (
+    (r"\(", "["),
+    (r"\)", "]"),
+    (r"(?<![\[{,]\s{0,9}),(\s*[}\]])", "$1"),
+    (r"(?<=\d)_(?=\d)", ""),
+    (r"(?<![\w.])\.(?=\d)", "0."),
+    (r"(?<=\d)\.(?!\d)", ".0"),
+)
+# Only text that has one of them, in or outside quotes, is searched for all.
+PY_TRACES = r"\(|,\s*[}\]]|\d_\d|[^\w.]\.\d|\d\.(?!\d)"
+
+# An escape that no further backslash precedes; the first group holds pairs of backslashes before it.
+ESCAPE = r"(?<!\\)((?:\\\\)*)\\"
 
 # Fields read from the record; params holds a recipient first for relays and bridges.
 TX_SCHEMA = T.StructType(
@@ -34,16 +50,32 @@ TX_SCHEMA = T.StructType(
 _JSON_OPTIONS = {
     "allowSingleQuotes": "true",
     "allowBackslashEscapingAnyCharacter": "true",
+    "allowUnquotedControlChars": "true",
     "mode": "PERMISSIVE",
 }
 
 
-def _bare_to_json(token: Column) -> Column:
-    fixed = token
-    for word, json_word in PY_CONSTANTS:
-        fixed = F.regexp_replace(fixed, r"\b" + word + r"\b", json_word)
-    quoted = token.startswith("'") | token.startswith('"')
-    return F.when(quoted, token).otherwise(fixed)
+def _to_json(tokens: Column, spellings) -> Column:
+    """The text of ``tokens`` with ``spellings`` replaced outside quotes."""
+
+    def bare_to_json(token: Column) -> Column:
+        fixed = token
+        for spelling, json_spelling in spellings:
+            fixed = F.regexp_replace(fixed, spelling, json_spelling)
+        quoted = token.startswith("'") | token.startswith('"')
+        return F.when(quoted, token).otherwise(fixed)
+
+    return F.array_join(F.transform(tokens, bare_to_json), "")
+
+
+def _json_escapes(text: Column) -> Column:
+    """Python's \\xNN and \\UNNNNNNNN as JSON has them; characters beyond \\uFFFF stand for themselves."""
+    text = F.regexp_replace(text, ESCAPE + r"x([0-9a-fA-F]{2})", r"$1\\u00$2")
+    short = F.regexp_replace(text, ESCAPE + r"U0000([0-9a-fA-F]{4})", r"$1\\u$2")
+    codes = F.array_distinct(F.regexp_extract_all(short, F.lit(ESCAPE + r"U(00(?:0[1-9a-fA-F]|10)[0-9a-fA-F]{4})"), F.lit(2)))
+    character = lambda code: F.decode(F.unhex(code), "UTF-32")
+    long = F.aggregate(codes, short, lambda t, code: F.regexp_replace(t, F.concat(F.lit(ESCAPE + "U"), code), F.concat(F.lit("$1"), character(code))))
+    return F.when(text.contains(r"\U"), long).otherwise(text)
 
 
 def decode(tx: Column) -> Column:
@@ -53,10 +85,12 @@ def decode(tx: Column) -> Column:
     other fields are null then.  Null text gives ``ok`` true and null fields.
     """
     tokens = F.regexp_extract_all(tx, F.lit(TOKEN_PATTERN), 0)
-    has_constant = tx.rlike(r"\b(None|True|False)\b")
-    as_json = F.when(has_constant, F.array_join(F.transform(tokens, _bare_to_json), "")).otherwise(tx)
-    # Python writes some control characters as \xNN, which JSON spells \u00NN
-    as_json = F.regexp_replace(as_json, r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
+    as_json = (
+        F.when(tx.rlike(PY_TRACES), _to_json(tokens, PY_CONSTANTS + PY_SPELLINGS))
+        .when(tx.rlike(r"\b(None|True|False)\b"), _to_json(tokens, PY_CONSTANTS))
+        .otherwise(tx)
+    )
+    as_json = _json_escapes(as_json)
     # as a list, so that anything after the record makes the text unreadable
     records = F.from_json(F.concat(F.lit("["), as_json, F.lit("]")), T.ArrayType(TX_SCHEMA), _JSON_OPTIONS)
     parsed = F.get(records, 0)

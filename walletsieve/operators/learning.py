@@ -1,11 +1,11 @@
 """Models learned from the screening tables with Spark ML.
 
-* Risk score: a logistic regression over profile features learns which wallets
-  resemble blacklisted ones and scores every candidate (active, unlisted)
+* Risk score: a logistic regression over profile features and each wallet's first
+  funding learns which wallets resemble blacklisted ones and scores every candidate (active, unlisted)
   wallet.  Classes are weighted by their inverse frequency, since listed
   wallets are rare.  Wallets fall into two halves, and each half is scored by the
   model of the other, so no wallet is scored by a model that learnt from it.
-* Action type: a naive Bayes model over character n-grams of reviewed action
+* Action type: a naive Bayes model over the words in reviewed action
   names classifies unseen names as mint-type, swap-type or other, to propose
   additions to the allowed-action list.
 
@@ -17,17 +17,22 @@ import functools
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import addresses
 from ..plans.workspace import stored
 from .history import wallet_items
 from .screening import ALLOWED_ACTIONS, OPTIONAL_ACTIONS
 
 FEATURES = ["log_interactions", "n_actions", "n_projects", "log_transactions", "log_balance", "has_balance",
             "has_label", "allowed", "optional_only"]
+FUNDER_KINDS = ["exchange", "bridge", "contract", "wallet"]
+#: Numbers that describe how a wallet was first funded and its rhythm.
+FUNDING = ["amount_usd", "first_use_s", "median_gap_s"]
+FUNDING_FEATURES = [f"from_{kind}" for kind in FUNDER_KINDS] + [f"{x}{c}" for c in FUNDING for x in ("log_", "has_")]
 FOLDS = 2
 
 
@@ -51,6 +56,16 @@ def profile_features(profile: DataFrame) -> DataFrame:
     )
 
 
+def funding_features(funding: DataFrame) -> DataFrame:
+    """One row of ``FUNDING_FEATURES`` for each valid wallet; of several rows the earliest counts."""
+    first = F.min_by(F.struct("funder_kind", *[F.col(c).cast("double").alias(c) for c in FUNDING]), F.struct("funded_at", "funder")).alias("first")
+    rows = funding.select(addresses.clean("wallet").alias("wallet"), "funder_kind", "funder", "funded_at", *FUNDING).where("wallet is not null").groupBy("wallet").agg(first)
+    kinds = [F.coalesce(F.col("first.funder_kind") == kind, F.lit(False)).cast("double").alias(f"from_{kind}") for kind in FUNDER_KINDS]
+    known = lambda c: F.when(~F.isnan(f"first.{c}") & (F.col(f"first.{c}") >= 0), F.col(f"first.{c}"))
+    numbers = [x for c in FUNDING for x in (F.log1p(F.coalesce(known(c), F.lit(0.0))).alias(f"log_{c}"), known(c).isNotNull().cast("double").alias(f"has_{c}"))]
+    return rows.select("wallet", *kinds, *numbers)
+
+
 def fit_risk_model(features: DataFrame):
     counts = {r.label: r["count"] for r in features.groupBy("label").count().collect()}
     total = sum(counts.values())
@@ -58,20 +73,23 @@ def fit_risk_model(features: DataFrame):
     train = features.withColumn("w", weights[F.col("label")])
     model = Pipeline(
         stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="features"),
+            VectorAssembler(inputCols=[c for c in FEATURES + FUNDING_FEATURES if c in features.columns], outputCol="features"),
             LogisticRegression(labelCol="label", weightCol="w", regParam=0.01, maxIter=50),
         ]
     )
     return model.fit(train)
 
 
-def held_out_risk(profile: DataFrame) -> DataFrame:
+def held_out_risk(profile: DataFrame, funding: DataFrame | None = None) -> DataFrame:
     """``wallet, transactions, label, risk`` for every wallet, scored by a model that has not seen it.
 
     ``label`` is 1 for listed wallets.  ``risk`` is null where no other wallet was there to learn from.
     """
     fold = F.pmod(F.xxhash64("wallet"), F.lit(FOLDS))
-    features = stored(profile_features(profile).withColumn("fold", fold), "wallet_risk")
+    features = profile_features(profile)
+    if funding is not None:
+        features = features.join(funding_features(funding), "wallet", "left").fillna(0.0, FUNDING_FEATURES)
+    features = stored(features.withColumn("fold", fold), "wallet_risk")
     scored = []
     for i in range(FOLDS):
         others, own = features.where(F.col("fold") != i), features.where(F.col("fold") == i)
@@ -83,9 +101,9 @@ def held_out_risk(profile: DataFrame) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, scored)
 
 
-def risk_scores(profile: DataFrame) -> DataFrame:
+def risk_scores(profile: DataFrame, funding: DataFrame | None = None) -> DataFrame:
     """``wallet, risk`` for every candidate wallet: probability of resembling a listed wallet."""
-    return held_out_risk(profile).where((F.col("label") == 0.0) & (F.col("transactions") > 0)).select("wallet", "risk")
+    return held_out_risk(profile, funding).where((F.col("label") == 0.0) & (F.col("transactions") > 0)).select("wallet", "risk")
 
 
 def review_labels(review: DataFrame) -> DataFrame:
@@ -95,21 +113,18 @@ def review_labels(review: DataFrame) -> DataFrame:
     return review.select("action", kind.alias("action_type"))
 
 
-def _name_pipeline():
-    return [
-        RegexTokenizer(inputCol="action", outputCol="chars", pattern=".", gaps=False, toLowercase=True),
-        NGram(n=2, inputCol="chars", outputCol="bigrams"),
-        HashingTF(inputCol="bigrams", outputCol="features", numFeatures=1 << 12),
-    ]
+def action_words(action: str = "action") -> F.Column:
+    """The words of an action name in lower case: names join them by capitals, underscores or digits."""
+    apart = F.regexp_replace(F.col(action), r"(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Za-z])(?=[0-9])|[^A-Za-z0-9]+", " ")
+    return F.split(F.trim(F.lower(apart)), " +")
 
 
-def classify_actions(items: DataFrame, review: DataFrame) -> DataFrame:
-    """Type of every history action that was not reviewed: ``action, action_type, probability``."""
-    labelled = review_labels(review)
+def propose_types(actions: DataFrame, labelled: DataFrame) -> DataFrame:
+    """``action, action_type, probability`` for ``actions``, learnt from the ``action, action_type`` rows in ``labelled``."""
     indexer = StringIndexer(inputCol="action_type", outputCol="label").fit(labelled)
-    model = Pipeline(stages=_name_pipeline() + [NaiveBayes(smoothing=0.5)]).fit(indexer.transform(labelled))
-    unseen = wallet_items(items).select("action").distinct().join(review.select("action"), "action", "left_anti")
-    scored = model.transform(unseen)
+    words = HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 14, binary=True)
+    model = Pipeline(stages=[words, NaiveBayes(smoothing=0.5)]).fit(indexer.transform(labelled.withColumn("words", action_words())))
+    scored = model.transform(actions.select("action", action_words().alias("words")))
     types = F.array(*[F.lit(x) for x in indexer.labelsArray[0]])
     best = F.array_position(vector_to_array("probability"), F.array_max(vector_to_array("probability")))
     return scored.select(
@@ -117,3 +132,13 @@ def classify_actions(items: DataFrame, review: DataFrame) -> DataFrame:
         F.element_at(types, best.cast("int")).alias("action_type"),
         F.array_max(vector_to_array("probability")).alias("probability"),
     )
+
+
+def classify_actions(items: DataFrame, review: DataFrame, types: DataFrame | None = None) -> DataFrame:
+    """Type of every history action that was not reviewed; ``types`` holds names that were reviewed for their type alone."""
+    labelled = review_labels(review)
+    if types is not None:
+        typed = types.select("action", "action_type")
+        labelled = typed.unionByName(labelled.join(typed, "action", "left_anti"))
+    unseen = wallet_items(items).select("action").distinct().join(labelled.select("action"), "action", "left_anti")
+    return propose_types(unseen, labelled)

@@ -454,11 +454,12 @@ def snapshot_stream_counts(spark: SparkSession, folder: str) -> DataFrame:
 def wallet_risk_score(spark: SparkSession, folder: str) -> DataFrame:
     from ..operators import learning
 
-    return learning.risk_scores(_profile(Inputs(spark, folder)))
+    t = Inputs(spark, folder)
+    return learning.risk_scores(_profile(t), t.wallet_funding)
 
 
 def action_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
     from ..operators import learning
 
     t = Inputs(spark, folder)
-    return learning.classify_actions(_items(t), t.action_review)
+    return learning.classify_actions(_items(t), t.action_review, t.action_types)
