@@ -37,6 +37,9 @@ MIN_INNER_CHARS = 100
 #: Lines on either side among which a cut's hash is the lowest.
 REACH = 2
 
+#: Characters that a text is cut into while it is compared.
+BLOCK = 1000
+
 _HALF = string.ascii_letters[::2] + string.digits[::2]
 _SAME_HALF = rf"(?<=[{_HALF}][ \n])(?=[{_HALF}])|(?<=[^{_HALF}][ \n])(?=[^{_HALF}])"
 _WORD_END = r"(?<=[ \n])"
@@ -142,15 +145,22 @@ def _alike(words, others):
     return let(words, length)
 
 
-def _verified(text, stretch):
-    """``start, end`` of what ``text`` shares with the first place of ``stretch``, or null."""
+def _part(blocks, start, size):
+    """``size`` characters from position ``start`` of a text in ``blocks``, without a walk through all that stands before."""
+    first = (start / BLOCK).cast("int")
+    near = F.array_join(F.slice(blocks, first + 1, (size / BLOCK).cast("int") + 2), "")
+    return F.substring(near, start - first * BLOCK + 1, size)
+
+
+def _verified(blocks, stretch):
+    """``start, end`` of what a text shares with the first place of ``stretch``, or null."""
     start, end = stretch["start"], stretch["start"] + stretch["size"]
     reach = F.least(start, F.length(stretch["before"]) + 1)
-    before, after = F.substring(text, start - reach + 1, reach), F.substring(text, end + 1, F.length(stretch["after"]) + 1)
+    before, after = _part(blocks, start - reach, reach), _part(blocks, end, F.length(stretch["after"]) + 1)
     words = lambda part: F.filter(F.split(part, _WORD_END), lambda word: word != "")
     left = _alike(F.reverse(words(before)), F.reverse(words(stretch["before"])))
     right = _alike(words(after), words(stretch["after"]))
-    equal = F.substring(text, start + 1, stretch["size"]) == stretch["text"]
+    equal = _part(blocks, start, stretch["size"]) == stretch["text"]
     return F.when(equal, F.struct((start - left).alias("start"), (end + right).alias("end")))
 
 
@@ -185,7 +195,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     key, stretches = free_names(docs, "key", "stretches")
     shared = first_texts(docs, stored(repeated_stretches(docs), "line_chunks")).withColumnsRenamed({"doc_id": key, "stretches": stretches})
     text = F.col("text")
-    spans = F.transform(stretches, lambda s: _verified(text, s))
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    spans = let(blocks, lambda b: F.transform(stretches, lambda s: _verified(b, s)))
     cleaned = F.when(F.col(stretches).isNull(), text).otherwise(let(let(spans, lambda s: _passages(text, s)), lambda p: _without(text, p)))
     lost = lambda rest: F.coalesce(F.length(text) - F.length(rest), F.lit(0)).cast("long")
     result = F.transform(F.array(cleaned), lambda rest: F.struct(rest.alias("text"), lost(rest).alias("removed_chars")))
