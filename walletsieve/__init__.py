@@ -8,7 +8,7 @@ shortlists and supporting statistics, all as DataFrame jobs.
 
 Layout:
     functions/  column expressions (address normalisation, transaction decoding)
-    sources/    table schemas, CSV part files, history pages, the paging reader
+    sources/    table schemas, CSV part files, history pages, the paged download
     operators/  DataFrame -> DataFrame operators
     plans/      jobs over a folder of input tables that write and return results
     streaming/  Structured Streaming versions of the loading and counting jobs
