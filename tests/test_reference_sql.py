@@ -2,7 +2,7 @@
 
 import pytest
 
-from walletsieve.operators import attribution, followup, history, ingest, reports, rules, screening
+from walletsieve.operators import attribution, evidence, followup, history, ingest, reports, rules, screening
 from walletsieve.plans import followup as followup_jobs
 from walletsieve.plans import jobs
 
@@ -54,6 +54,9 @@ CASES = {
     "script_twins": (followup_jobs.script_twins, followup.SCRIPT_TWINS_SQL),
     "protocol_traffic_share": (followup_jobs.protocol_traffic_share, followup.PROTOCOL_TRAFFIC_SHARE_SQL),
     "investigation_report": (followup_jobs.investigation_report, followup.INVESTIGATION_REPORT_SQL),
+    "blacklist_backtest": (followup_jobs.blacklist_backtest, evidence.BLACKLIST_BACKTEST_SQL),
+    "evidence_timeline": (followup_jobs.evidence_timeline, evidence.EVIDENCE_TIMELINE_SQL),
+    "operator_report": (followup_jobs.operator_report, evidence.OPERATOR_REPORT_SQL),
 }
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import followup, history, rules, screening
+from ..operators import evidence, followup, graph, history, rules, screening
 from ..sources import sheets
 from ..sources.tables import SCHEMAS, Inputs
 from . import workspace
@@ -71,6 +71,34 @@ def investigation_report(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/report")
 
 
+def blacklist_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the wallets that the protocol listed itself the screening would have found."""
+    t = Inputs(spark, folder)
+    per_wallet = screening.wallet_actions(history.clean_items(t.history_items))
+    return evidence.blacklist_backtest(per_wallet, t.blacklist, t.snapshot)
+
+
+def evidence_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """The events of each reported wallet, written with a wallet's rows together and in time order."""
+    t = Inputs(spark, folder)
+    items = workspace.stored(history.clean_items(t.history_items), "evidence_timeline")
+    profile = screening.wallet_profile(items, t.blacklist, t.snapshot, t.balances, t.wallet_labels)
+    events = evidence.evidence_timeline(screening.shortlist(profile), items, t.snapshot, t.wallet_funding)
+    order = ["wallet", "step", "kind"]
+    return workspace.stored(events.repartitionByRange(*order).sortWithinPartitions(*order), "evidence_timeline")
+
+
+def operator_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The operators behind the shortlist; the table of their addresses is written beside the report."""
+    t = Inputs(spark, folder)
+    out = workspace.new_run_dir(spark, "operator_report")
+    items = workspace.stored(history.clean_items(t.history_items, with_recipient=True), "operator_report")
+    short = screening.shortlist(_written_profile(t, items, out))
+    workspace.write_parquet(evidence.operator_members(graph.transfer_links(items), t.wallet_funding, short), f"{out}/members")
+    workspace.write_parquet(evidence.operator_report(spark.read.parquet(f"{out}/members"), short, items, t.blacklist), f"{out}/report")
+    return spark.read.parquet(f"{out}/report")
+
+
 def filter_sheets(full_data: DataFrame, profile_columns: dict[str, str], action_filter: DataFrame, rule_columns: dict[str, str]) -> DataFrame:
     """The profile of a handed-over sheet, marked where the rules of another admit the wallet.
 
