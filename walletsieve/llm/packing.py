@@ -62,27 +62,23 @@ def placements(histogram: dict[int, int], sequence: int = SEQUENCE) -> list[tupl
     placed, used = [], 0
     for length in sorted(histogram, reverse=True):
         rank, left = 0, histogram[length]
-        raised = []
-        while left:
-            if packs and packs[0][0] + length <= sequence:
-                height, first, many = heapq.heappop(packs)
-                if many > left:
-                    heapq.heappush(packs, (height, first + left, many - left))
-                    many = left
-            else:
-                # packs that just took this length come next, before new ones are opened
-                if raised and raised[0][0] + length <= sequence:
-                    for pack in raised:
-                        heapq.heappush(packs, pack)
-                    raised = []
-                    continue
-                height, first, many = 0, used, left if length * 2 > sequence else -(-left // (sequence // length))
-                used += many
+        while left and packs and packs[0][0] + length <= sequence:
+            height, first, many = heapq.heappop(packs)
+            if many > left:
+                heapq.heappush(packs, (height, first + left, many - left))
+                many = left
             placed.append((length, rank, many, first, height))
-            raised.append((height + length, first, many))
+            heapq.heappush(packs, (height + length, first, many))
             rank, left = rank + many, left - many
-        for pack in raised:
-            heapq.heappush(packs, pack)
+        # a new pack is the shortest until it is full: all but the last take as many as fit
+        fit = sequence // length
+        for many, pieces_each in ((left // fit, fit), (1, left % fit)):
+            if many and pieces_each:
+                for i in range(pieces_each):
+                    placed.append((length, rank, many, used, i * length))
+                    rank += many
+                heapq.heappush(packs, (pieces_each * length, used, many))
+                used += many
     return placed
 
 
