@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..plans.workspace import new_run_dir
 from . import exact_copies, line_chunks, line_frequency, packing, pivotal_mix, private_spans, shard_table, simhash, weak_labels
 
 SHARDS = [f"shard-{i:03d}" for i in range(256)]
@@ -41,8 +42,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
-    """Slot and shard of every document."""
-    return shard_table.place(documents(spark, folder).select("doc_id", "source", "lang", "n_chars"), SHARDS)
+    """Slot and shard of every document, as the written shards hold them."""
+    shards = shard_table.write_shards(documents(spark, folder), new_run_dir(spark, "shards"), SHARDS)
+    return shards.select("doc_id", "source", "lang", "n_chars", "slot", "shard")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,7 +50,12 @@ def place(docs: DataFrame, shards: list[str], key: str = "doc_id", slots: int =
     return slotted.join(F.broadcast(table), "slot").select(*[c for c in docs.columns if c not in ("slot", "shard")], "slot", "shard")
 
 
-def write_shards(docs: DataFrame, path: str, shards: list[str], key: str = "doc_id", files_per_shard: int = 8) -> None:
-    """Write ``docs`` as one folder for each shard; a shard is written by several tasks."""
+def write_shards(docs: DataFrame, path: str, shards: list[str], key: str = "doc_id") -> DataFrame:
+    """Write whole ``docs`` as one folder for each shard, and return them read back.
+
+    Adaptive execution splits the files of large shards, and of one that a hot key
+    fills, by volume.
+    """
     placed = place(docs, shards, key)
-    placed.repartition("shard", F.pmod(F.col("slot"), F.lit(files_per_shard))).write.partitionBy("shard").parquet(path)
+    placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(placed.schema).parquet(path)
