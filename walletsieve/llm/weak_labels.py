@@ -9,7 +9,10 @@
    document with a given pattern is good.
 3. These probabilities label a bounded sample of documents, on which a hashed
    linear scorer over byte trigrams learns; it then scores every document by its
-   whole text.
+   whole text.  Each pattern has an equal part in the sample, so that symptoms of
+   one text in thousands are learnt too; its documents weigh as much as all that
+   have the pattern.  Texts too short to have trigram frequencies get the
+   probability of their pattern.
 
 Defined results: null and empty texts have no symptom and pass; repeated rows
 get equal scores; other columns are passed through, and a column that already
@@ -23,13 +26,16 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from ..plans.workspace import stored
 
 #: Documents that the scorer learns from, at most about this many.
 TRAINING_DOCUMENTS = 3000
 #: Size of the hashed feature space.
 BUCKETS = 2048
 KEEP_ABOVE = 0.5
+#: Texts with fewer words are judged by their flags alone.
+SCORED_WORDS = 5
 
 _SYMBOL = re.compile(r"[#*$%&|<>!{}\\^~=_]")
 _PLAIN_WORD = re.compile(r"[^\W\d_]+[.,;:?]?")
@@ -39,16 +45,16 @@ def flags(text: str) -> int:
     """Bits of the labellers that object to ``text``."""
     words = text.split()
     n = len(words)
-    if n < 5:
+    if not n:
         return 0
     letters = sum(map(str.isalpha, text)) or 1
     lines = [x for x in text.split("\n") if x.strip()]
     found = (
         len(_SYMBOL.findall(text)) > 0.2 * n,
         sum(_PLAIN_WORD.fullmatch(w) is None for w in words) > 0.3 * n,
-        sum(map(str.isupper, text)) > 0.5 * letters,
+        n >= 5 and sum(map(str.isupper, text)) > 0.5 * letters,
         n >= 30 and len(set(words)) < 0.4 * n,
-        sum(map(str.__eq__, words, words[1:])) > 0.1 * n,
+        n >= 5 and sum(map(str.__eq__, words, words[1:])) > 0.1 * n,
         n >= 30 and len(set(zip(words, words[1:], words[2:]))) < 0.6 * n,
         n >= 30 and len(zlib.compress(text.encode(errors="replace"), 1)) < 0.25 * len(text),
         len(lines) >= 4 and len(set(lines)) < 0.6 * len(lines),
@@ -92,10 +98,14 @@ def features(text: str) -> np.ndarray:
     return out
 
 
-def fit(rows: np.ndarray, good: np.ndarray, steps: int = 300) -> np.ndarray:
-    """Weights of a logistic scorer (the last one is its constant), by accelerated gradient steps; classes weigh alike."""
+def fit(rows: np.ndarray, good: np.ndarray, stands_for: np.ndarray, steps: int = 300) -> np.ndarray:
+    """Weights of a logistic scorer (the last one is its constant), by accelerated gradient steps.
+
+    Both classes weigh alike, and within a class each row as many documents as it ``stands_for``.
+    """
     x = np.hstack([rows, np.ones((len(rows), 1), np.float32)])
-    weight = np.where(good > 0.5, 0.5 / max(1, (good > 0.5).sum()), 0.5 / max(1, (good <= 0.5).sum())).astype(np.float32)
+    both = np.stack([good > 0.5, good <= 0.5]) * stands_for
+    weight = (0.5 * both / np.maximum(both.sum(1, keepdims=True), 1e-9)).sum(0).astype(np.float32)
     w = ahead = np.zeros(x.shape[1], np.float32)
     for t in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30)))
@@ -114,30 +124,46 @@ def _per_text(function, returns):
     return apply
 
 
-def train(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Scorer weights and the estimated rates of the labellers, from the texts of ``docs``."""
-    counts = {r["pattern"]: r["count"] for r in docs.select(_per_text(flags, "int")("text").alias("pattern")).groupBy("pattern").count().collect()}
+def sample_shares(counts: dict[int, int], total: int = TRAINING_DOCUMENTS) -> dict[int, float]:
+    """Share of each pattern's documents to learn from: equal numbers, and what rare patterns leave goes to the others."""
+    shares, left = {}, total
+    for i, (pattern, n) in enumerate(sorted(counts.items(), key=lambda x: (x[1], x[0]))):
+        take = min(n, left / (len(counts) - i))
+        shares[pattern], left = take / n, left - take
+    return shares
+
+
+def train(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Scorer weights, each pattern's probability of being good, and the labellers' rates, from the texts of ``docs``."""
+    key = F.xxhash64("doc_id", "text")
+    marked = stored(docs.select(key.alias("key"), _per_text(flags, "int")("text").alias("pattern")), "quality")
+    counts = {r["pattern"]: r["count"] for r in marked.groupBy("pattern").count().collect()}
     good, rates = estimate(counts)
-    share = TRAINING_DOCUMENTS / max(1, sum(counts.values()))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000) + 1)).select("text")
-    vectors = sample.limit(2 * TRAINING_DOCUMENTS).select(
-        _per_text(flags, "int")("text").alias("pattern"), _per_text(lambda x: features(x).tobytes(), "binary")("text").alias("x")
-    )
+    wanted = sample_shares(counts)
+    share = F.element_at(F.create_map(*[F.lit(x) for pair in wanted.items() for x in pair]), F.col("pattern")) if wanted else F.lit(0.0)
+    chance = F.shiftrightunsigned(F.xxhash64("key"), 11) / F.lit(float(1 << 53))
+    chosen = marked.where(chance < share).limit(2 * TRAINING_DOCUMENTS).distinct()
+    texts = docs.select("text", key.alias("key")).join(F.broadcast(chosen), "key").dropDuplicates(["key"])
+    vectors = texts.select("pattern", _per_text(lambda x: features(x).tobytes(), "binary")("text").alias("x"))
 
     def learn(group: pd.DataFrame) -> pd.DataFrame:
-        rows = np.stack([np.frombuffer(x, np.float32) for x in group["x"]])
-        return pd.DataFrame({"w": [fit(rows, good[group["pattern"].to_numpy()].astype(np.float32)).tobytes()]})
+        rows, pattern = np.stack([np.frombuffer(x, np.float32) for x in group["x"]]), group["pattern"].to_numpy()
+        stands_for = np.array([1 / wanted[p] for p in pattern.tolist()])
+        return pd.DataFrame({"w": [fit(rows, good[pattern].astype(np.float32), stands_for).tobytes()]})
 
     learned = vectors.groupBy(F.lit(0).alias("all")).applyInPandas(learn, "w binary").collect()
-    return (np.frombuffer(learned[0]["w"], np.float32) if learned else np.zeros(BUCKETS + 3, np.float32)), rates
+    return (np.frombuffer(learned[0]["w"], np.float32) if learned else np.zeros(BUCKETS + 3, np.float32)), good, rates
 
 
 def classify(docs: DataFrame) -> DataFrame:
     """``docs`` with ``quality`` (0 to 1) and ``kept``."""
-    weights, _ = train(docs)
+    weights, good, _ = train(docs)
 
     def score(text: str) -> float:
-        return float(1 / (1 + np.exp(-np.clip(features(text) @ weights[:-1] + weights[-1], -30, 30)))) if len(text.split()) >= 5 else 1.0
+        words = len(text.split())
+        if words < SCORED_WORDS:
+            return float(good[flags(text)]) if words else 1.0
+        return float(1 / (1 + np.exp(-np.clip(features(text) @ weights[:-1] + weights[-1], -30, 30))))
 
     scored = docs.withColumn("quality", _per_text(score, "double")("text"))
     return scored.withColumn("kept", F.col("quality") >= KEEP_ABOVE)
