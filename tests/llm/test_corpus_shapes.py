@@ -7,10 +7,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from walletsieve.llm import packing, pivotal_mix, shard_table, simhash, syncmers, token_rollups
+from walletsieve.llm import line_frequency, packing, pivotal_mix, shard_table, simhash, syncmers, token_rollups
 from walletsieve.llm.queries import word_tokenizer
 from walletsieve.llm.tokens import Ids
 from walletsieve.operators.graph import component_labels
@@ -120,6 +121,32 @@ def test_shards_are_even_and_stable(spark):
     assert len(rows) == 2 + len(ODD) and all(r.shard in names for r in rows)
 
 
+def test_slots_go_to_shards_in_turns():
+    names, slots = ["a", "b", "c"], 101
+    held = {}
+    orders = []
+    for n in names:
+        start, step = xxhash.xxh64_intdigest(n, 0) % slots, xxhash.xxh64_intdigest(n, 1) % (slots - 1) + 1
+        orders.append([(start + i * step) % slots for i in range(slots)])
+    while len(held) < slots:
+        for i, order in enumerate(orders):
+            free = next((s for s in order if s not in held), None)
+            if free is not None:
+                held[free] = i
+    assert shard_table.lookup_table(names, slots).tolist() == [held[s] for s in range(slots)]
+
+
+def test_shards_hold_whole_documents(spark, scratch):
+    docs = _docs(spark, ["one", "two", "three"]).withColumn("slot", F.lit("replaced"))
+    names = ["s0", "s1", "s2"]
+    shards = shard_table.write_shards(docs, f"{scratch}/shards", names)
+    whole = ["doc_id", "text", "source", "lang", "size"]
+    assert Counter(map(str, shards.select(*whole).collect())) == Counter(map(str, docs.select(*whole).collect()))
+    for name in names:
+        held = spark.read.parquet(f"{scratch}/shards/shard={name}") if os.path.exists(f"{scratch}/shards/shard={name}") else None
+        assert (held.count() if held else 0) == shards.where(F.col("shard") == name).count()
+
+
 def _targets(sizes):
     """Targets by sharing again and again."""
     names = sorted(sizes, key=lambda s: (s is None, s))
@@ -167,6 +194,36 @@ def test_mix_repeats_documents_as_decided(spark):
     assert mixed.columns == docs.columns and Counter(r.doc_id for r in mixed.collect()) == want
 
 
+def test_helper_columns_never_clash(spark):
+    names = ["key", "host", "digest", "times", "copy", "lost", "_key", "_id", "_hash", "_times", "_copies", "_source", "_lost"]
+    docs = _docs(spark, [f"{i} " + " ".join(f"word{i * j}" for j in range(80)) for i in range(1, 5)]).select("*", *[F.lit(n).alias(n) for n in names])
+    for operator in (simhash.one_of_each, pivotal_mix.mix, line_frequency.remove_common_lines):
+        rest = operator(docs)
+        rows = rest.collect()
+        assert rest.columns == docs.columns and rows and all(r[n] == n for r in rows for n in names)
+
+
+def test_every_piece_goes_to_the_shortest_pack():
+    rnd = random.Random(8)
+    for _ in range(200):
+        size = rnd.randint(4, 60)
+        histogram = {rnd.randint(1, size): rnd.randint(1, 12) for _ in range(rnd.randint(1, 8))}
+        packs = []
+        for length in sorted(histogram, reverse=True):
+            for _ in range(histogram[length]):
+                packs.sort()
+                if packs and packs[0] + length <= size:
+                    packs[0] += length
+                else:
+                    packs.append(length)
+        heights, ranks = Counter(), defaultdict(list)
+        for length, rank, many, first, offset in packing.placements(histogram, size):
+            ranks[length] += range(rank, rank + many)
+            heights.update({first + i: length for i in range(many)})
+        assert sorted(heights.values()) == sorted(packs)
+        assert {length: sorted(r) for length, r in ranks.items()} == {length: list(range(n)) for length, n in histogram.items()}
+
+
 def test_packing_is_an_exact_round_trip(spark):
     rnd = random.Random(6)
     docs = _docs(spark, ["hello world " * rnd.randint(0, 400) for _ in range(120)])

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..plans.workspace import stored
-from .text import let, words
+from .text import free_names, let, words
 
 #: A line is boilerplate when over this share of its host's documents have it, and over this many ...
 HOST_SHARE = 0.05
@@ -125,10 +125,11 @@ def judge(docs: DataFrame) -> DataFrame:
 
 def remove_common_lines(docs: DataFrame) -> DataFrame:
     """The kept documents, without the boilerplate lines; expects one row for each ``doc_id``."""
-    verdict = judge(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("lost_lines").alias("_lost"))
-    rest = F.filter(F.split("text", "\n"), lambda x: ~F.coalesce(F.array_contains("_lost", line_hash(x)), F.lit(False)))
+    key, lost = free_names(docs, "key", "lost")
+    verdict = judge(docs).where("kept").select(F.col("doc_id").alias(key), F.col("lost_lines").alias(lost))
+    rest = F.filter(F.split("text", "\n"), lambda x: ~F.coalesce(F.array_contains(lost, line_hash(x)), F.lit(False)))
     return (
-        docs.join(verdict, docs["doc_id"].eqNullSafe(verdict["_id"]))
+        docs.join(verdict, docs["doc_id"].eqNullSafe(verdict[key]))
         .withColumn("text", F.array_join(rest, "\n"))
         .select(*docs.columns)
     )

@@ -24,7 +24,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ..plans.workspace import stored
-from .text import word_count
+from .text import free_names, word_count
 
 #: Weights of the sources in order of their names, repeating.
 WEIGHTS = (5, 2, 1)
@@ -132,8 +132,9 @@ def taken_words(docs: DataFrame) -> DataFrame:
 
 def mix(docs: DataFrame) -> DataFrame:
     """The documents of the mix, each as often as it is taken, with all columns of ``docs``."""
+    key, host, digest, times, copy = free_names(docs, "key", "host", "digest", "times", "copy")
     chosen = copies(docs).where("copies > 0").select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("text_hash").alias("_hash"), F.col("copies").cast("int").alias("_copies")
+        F.col("doc_id").alias(key), F.col("source").alias(host), F.col("text_hash").alias(digest), F.col("copies").cast("int").alias(times)
     )
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & docs["source"].eqNullSafe(F.col("_source")) & (F.xxhash64(docs["text"]) == F.col("_hash"))
-    return docs.join(chosen, same).withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select(*docs.columns)
+    same = docs["doc_id"].eqNullSafe(F.col(key)) & docs["source"].eqNullSafe(F.col(host)) & (F.xxhash64(docs["text"]) == F.col(digest))
+    return docs.join(chosen, same).withColumn(copy, F.explode(F.array_repeat(F.lit(0), F.col(times)))).select(*docs.columns)

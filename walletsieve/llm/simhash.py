@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from ..operators.graph import component_labels
 from ..plans.workspace import stored
+from .text import free_names
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -191,15 +192,16 @@ def one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: i
 
     Where rows share that id, the one with the smallest text hash stays, and of exact repeats any one.
     """
+    key, digest, times = free_names(docs, "key", "digest", "times")
     firsts = _groups(docs, shingle_words, max_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     each = firsts.groupBy("root", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("times"))
     chosen = stored(each.groupBy("root").agg(F.min(F.struct("text_hash", "doc_id", "times")).alias("c")).select(
-        F.col("c.doc_id").alias("_id"), F.col("c.text_hash").alias("_hash"), F.col("c.times").alias("_times")
+        F.col("c.doc_id").alias(key), F.col("c.text_hash").alias(digest), F.col("c.times").alias(times)
     ), "simhash")
 
     def rows(which: DataFrame) -> DataFrame:
-        return docs.join(which, docs["doc_id"].eqNullSafe(which["_id"]) & (F.xxhash64(docs["text"]) == which["_hash"]))
+        return docs.join(which, docs["doc_id"].eqNullSafe(which[key]) & (F.xxhash64(docs["text"]) == which[digest]))
 
     # only rows that occur several times need a shuffle of their own
-    repeated = rows(chosen.where("_times > 1")).dropDuplicates(["_id", "_hash"])
-    return rows(chosen.where("_times = 1")).union(repeated).select(*docs.columns)
+    repeated = rows(chosen.where(F.col(times) > 1)).dropDuplicates([key, digest])
+    return rows(chosen.where(F.col(times) == 1)).union(repeated).select(*docs.columns)
