@@ -61,7 +61,7 @@ def test_pagerank_matches_dense_solution(spark):
             if out[i]:
                 flow += r[i] * w[i] / out[i]
         r = 0.15 / n + 0.85 * (flow + dangling / n)
-    got = {row.wallet: row.rank for row in graph.pagerank(_links(spark)).collect()}
+    got = {row.wallet: row.rank for row in graph.pagerank(_links(spark), tolerance=1e-10).collect()}
     assert abs(sum(got.values()) - 1) < 1e-9
     for v in verts:
         assert abs(got[v] - r[idx[v]]) <= 1e-9 * r[idx[v]] + 1e-12

@@ -18,9 +18,11 @@ from ..plans.workspace import stored
 from .common import checkpoint_lineage
 from .history import wallet_items
 
-# PageRank damping and the largest relative change between rounds at which ranks are final.
+# PageRank damping and the largest relative error that a rank may have.
 DAMPING = 0.85
-RANK_TOLERANCE = 1e-12
+RANK_TOLERANCE = 1e-7
+# Relative changes below this are rounding.
+ROUNDING = 1e-13
 # Rounds planned as one Spark job between checkpoints.
 ROUNDS_PER_JOB = 8
 
@@ -117,21 +119,26 @@ def pagerank(links: DataFrame, damping: float = DAMPING, tolerance: float = RANK
     The teleport and dangling terms add one common constant to every vertex, so
     rank = y / sum(y) with y = 1 + d * P^T y.  That iteration needs no global
     value per round and is exact after (longest path + 1) rounds on an acyclic
-    graph; rounds run until no value changes by more than ``tolerance`` relative.
-    ``ROUNDS_PER_JOB`` rounds are planned together and then checkpointed.
+    graph.  ``ROUNDS_PER_JOB`` rounds are planned together and then checkpointed.
+
+    Values only rise, and each job's rises follow from the last one's by the same
+    linear map.  So if every rise is at most c < 1 times the vertex's rise before,
+    all rises to come add up to at most c / (1 - c) times the present one.  All
+    vertices together can't rise by more than the damping allows either.  Rounds
+    end when the smaller of these bounds is within ``tolerance``.
     """
     links = links.where(F.col("src") != F.col("dst"))
     out_weight = links.groupBy("src").agg(F.sum("weight").alias("w_out"))
     # edges by source and values by vertex share one hash layout, so a round
     # shuffles only the aggregated inflow
-    parts = links.sparkSession.sparkContext.defaultParallelism
+    parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = checkpoint_lineage(
         links.join(out_weight, "src")
         .select(F.col("src").alias("v"), "dst", (F.lit(damping) * F.col("weight") / F.col("w_out")).alias("share"))
         .repartition(parts, "v")
     )
     vertices = links.select(F.col("src").alias("v")).union(links.select(F.col("dst").alias("v"))).distinct()
-    y = checkpoint_lineage(vertices.withColumn("y", F.lit(1.0)).repartition(parts, "v"))
+    y = checkpoint_lineage(vertices.select("v", F.lit(1.0).alias("y"), F.lit(0.0).alias("rise")).repartition(parts, "v"))
 
     def one_round(cur: DataFrame) -> DataFrame:
         inflow = (
@@ -140,18 +147,25 @@ def pagerank(links: DataFrame, damping: float = DAMPING, tolerance: float = RANK
             .agg(F.sum(F.col("y") * F.col("share")).alias("inflow"))
             .repartition(parts, "v")
         )
-        return cur.select("v", "y").join(inflow, "v", "left").select(
-            "v", (F.lit(1.0) + F.coalesce("inflow", F.lit(0.0))).alias("y"), F.col("y").alias("previous")
-        )
+        return cur.join(inflow, "v", "left").select("v", (F.lit(1.0) + F.coalesce("inflow", F.lit(0.0))).alias("y"), "start", "before")
 
+    shrink = damping**ROUNDS_PER_JOB
+    moving = F.col("rise") > ROUNDING * F.col("y")
     while True:
-        new = y
+        new = y.select("v", "y", F.col("y").alias("start"), F.col("rise").alias("before"))
         for _ in range(ROUNDS_PER_JOB):
             new = one_round(new)
-        new = checkpoint_lineage(new)
-        moved = new.where(F.abs(F.col("y") - F.col("previous")) > F.lit(tolerance) * F.col("y")).limit(1).count()
-        y = new.drop("previous")
-        if moved == 0:
+        new = checkpoint_lineage(new.withColumn("rise", F.col("y") - F.col("start")))
+        ratio = F.coalesce(F.try_divide("rise", "before"), F.lit(float("inf")))
+        growth, largest, risen, total = new.agg(
+            F.max(F.when(moving, ratio)), F.max(F.when(moving, F.col("rise") / F.col("y"))), F.sum("rise"), F.sum("y")
+        ).first()
+        y = new.select("v", "y", "rise")
+        if largest is None:
+            break
+        to_come = shrink / (1 - shrink) * risen
+        if growth < 1:
+            to_come = min(to_come, growth / (1 - growth) * largest)
+        if to_come <= tolerance:
             break
-    total = y.agg(F.sum("y")).first()[0]
     return y.select(F.col("v").alias("wallet"), (F.col("y") / F.lit(total)).alias("rank"))
