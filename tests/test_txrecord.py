@@ -6,6 +6,7 @@ import json
 from pyspark.sql import functions as F
 
 from walletsieve.functions import txrecord
+from walletsieve.operators import history
 
 # Made-up transaction records for the test, including cut-off and odd ones.
 SAMPLES = [
@@ -79,3 +80,9 @@ def test_wallet_and_action_rules(spark):
     assert out[4].w is None and out[4].a is None
     assert out[8].a == "0" and out[9].a == "blank"
     assert out[10].w is None and out[10].a is None
+
+
+def test_each_text_is_read_once(spark):
+    raw = spark.createDataFrame([(s, "a") for s in SAMPLES], "tx string, source string")
+    plan = history.decode_items(raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1

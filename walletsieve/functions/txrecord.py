@@ -19,6 +19,9 @@ from . import addresses
 # very long parameter lists do not exhaust the stack.
 TOKEN_PATTERN = r"""'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^'"]++"""
 
+# Text in braces that consists of such tokens to its end, so that every quote is closed.
+IN_BRACES = rf"\A\{{(?:{TOKEN_PATTERN})*+(?<=\}})\z"
+
 # Python constants and their JSON spelling.
 PY_CONSTANTS = ((r"\bNone\b", "null"), (r"\bTrue\b", "true"), (r"\bFalse\b", "false"))
 
@@ -33,7 +36,8 @@ PY_SPELLINGS = (
     (r"(?<=\d)\.(?!\d)", ".0"),
 )
 # Only text that has one of them, in or outside quotes, is searched for all.
-PY_TRACES = r"\(|,\s*[}\]]|\d_\d|[^\w.]\.\d|\d\.(?!\d)"
+# Each trace is looked for around its rarest character, as most texts have none.
+PY_TRACES = r"[(,_.](?:(?<=\()|(?<=,)\s*[}\]]|(?<=\d_)\d|(?<=[^\w.]\.)\d|(?<=\d\.)(?!\d))"
 
 # An escape that no further backslash precedes; the first group holds pairs of backslashes before it.
 ESCAPE = r"(?<!\\)((?:\\\\)*)\\"
@@ -78,8 +82,13 @@ def _json_escapes(text: Column) -> Column:
     return F.when(text.contains(r"\U"), long).otherwise(text)
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once per row, however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def decode(tx: Column) -> Column:
-    """Struct ``<ok, from_addr, name, params>`` for a ``tx`` text column.
+    """Struct ``<ok, from_addr, name, params>`` for a ``tx`` text column; ``params`` is JSON text.
 
     ``ok`` is false only for non-null text that is not one complete record; the
     other fields are null then.  Null text gives ``ok`` true and null fields.
@@ -87,24 +96,21 @@ def decode(tx: Column) -> Column:
     tokens = F.regexp_extract_all(tx, F.lit(TOKEN_PATTERN), 0)
     as_json = (
         F.when(tx.rlike(PY_TRACES), _to_json(tokens, PY_CONSTANTS + PY_SPELLINGS))
-        .when(tx.rlike(r"\b(None|True|False)\b"), _to_json(tokens, PY_CONSTANTS))
+        .when(tx.contains("None") | tx.contains("True") | tx.contains("False"), _to_json(tokens, PY_CONSTANTS))
         .otherwise(tx)
     )
-    as_json = _json_escapes(as_json)
+    as_json = _once(as_json, lambda text: F.when(text.contains("\\"), _json_escapes(text)).otherwise(text))
+    whole = F.btrim(tx, F.lit(" \t\n\r\x0b\x0c")).rlike(IN_BRACES)
     # as a list, so that anything after the record makes the text unreadable
-    records = F.from_json(F.concat(F.lit("["), as_json, F.lit("]")), T.ArrayType(TX_SCHEMA), _JSON_OPTIONS)
-    parsed = F.get(records, 0)
-    trimmed = F.btrim(tx, F.lit(" \t\n\r\x0b\x0c"))
-    balanced = F.length(F.array_join(tokens, "")) == F.length(tx)
-    ok = balanced & trimmed.startswith("{") & trimmed.endswith("}") & (F.size(records) == 1) & parsed.isNotNull()
-    ok = F.coalesce(tx.isNull() | ok, F.lit(False))
-    good = ok & tx.isNotNull()
-    return F.struct(
-        ok.alias("ok"),
-        F.when(good, parsed["from_addr"]).alias("from_addr"),
-        F.when(good, parsed["name"]).alias("name"),
-        F.when(good, F.from_json(parsed["params"], "array<string>")).alias("params"),
-    )
+    records = F.from_json(F.when(whole, F.concat(F.lit("["), as_json, F.lit("]"))), T.ArrayType(TX_SCHEMA), _JSON_OPTIONS)
+
+    def fields(found: Column) -> Column:
+        record = F.when(F.size(found) == 1, F.get(found, 0))
+        return F.struct(
+            (tx.isNull() | record.isNotNull()).alias("ok"), *[record[f].alias(f) for f in TX_SCHEMA.fieldNames()]
+        )
+
+    return _once(records, fields)
 
 
 def wallet_of(decoded: Column) -> Column:
@@ -123,4 +129,4 @@ def action_of(tx: Column, decoded: Column) -> Column:
 
 def recipient_of(decoded: Column) -> Column:
     """First element of ``params`` as a normalised address, or null."""
-    return addresses.clean(F.get(decoded["params"], 0))
+    return addresses.clean(F.get(F.from_json(decoded["params"], "array<string>"), 0))

@@ -260,8 +260,7 @@ def address_quality(columns) -> DataFrame:
 
 def tx_sender_values(raw_items: DataFrame) -> DataFrame:
     """``value`` column for the ``from_addr`` of raw items; null when tx is null or unreadable."""
-    d = txrecord.decode(F.col("tx"))
-    return raw_items.select(F.when(d["ok"], d["from_addr"]).alias("value"))
+    return raw_items.select(txrecord.decode(F.col("tx"))["from_addr"].alias("value"))
 
 
 # ---------------------------------------------------------------- reference SQL
