@@ -55,6 +55,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+# Bytes of files that a stream takes up at once.  Every batch looks into what is already
+# loaded, so many small files must not become as many batches.
+BATCH_BYTES = 512 * 1024 * 1024
+
+
+def file_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the files of table ``name`` in ``folder``, ``BATCH_BYTES`` or ``files_per_batch`` files at a time."""
+    size = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(SCHEMAS[name]).option(*size).parquet(f"{folder.rstrip('/')}/{name}*.parquet")
+
+
 class Inputs:
     """Lazy access to the tables of one input folder: ``Inputs(spark, folder).snapshot``."""
 

@@ -11,18 +11,14 @@ from pyspark.sql import functions as F
 
 from ..functions import addresses
 from ..operators.upserts import ItemTable
-from ..sources.tables import SCHEMAS
+from ..sources.tables import file_stream
 
 
-def snapshot_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(SCHEMAS["snapshot"])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{folder}/snapshot*.parquet")
-    )
+def snapshot_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    return file_stream(spark, folder, "snapshot", files_per_batch)
 
 
-def run_snapshot_counts(spark: SparkSession, folder: str, path: str, files_per_batch: int = 1) -> DataFrame:
+def run_snapshot_counts(spark: SparkSession, folder: str, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Count snapshot rows per sender over every file available in ``folder``; return the counts."""
     table = ItemTable(spark, f"{path}/counts")
 
