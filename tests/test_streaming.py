@@ -39,9 +39,9 @@ def test_history_stream_restart_matches_batch_load(spark, scratch):
     os.makedirs(inbox)
     rest = _split(src, "history_items", inbox, parts=5, first=2)
     state = os.path.join(scratch, "state")
-    run_history_stream(spark, inbox, state, wallet_counts=True, daily=True)
+    run_history_stream(spark, inbox, state, wallet_counts=True, daily=True, files_per_batch=1)
     _add(rest)
-    loader = run_history_stream(spark, inbox, state, wallet_counts=True, daily=True)
+    loader = run_history_stream(spark, inbox, state, wallet_counts=True, daily=True, files_per_batch=1)
     assert_same(loader.history_table(), src, history.HISTORY_LOAD_SQL)
     assert_same(loader.wallet_counts(), src, screening.STREAM_WALLET_COUNTS_SQL)
     assert_same(loader.daily_activity(), src, reports.DAILY_ACTIVITY_SQL)
@@ -57,6 +57,17 @@ def test_snapshot_stream_restart(spark, scratch):
     os.makedirs(inbox)
     rest = _split(src, "snapshot", inbox, parts=4, first=1)
     state = os.path.join(scratch, "state")
-    run_snapshot_counts(spark, inbox, state)
+    run_snapshot_counts(spark, inbox, state, files_per_batch=1)
     _add(rest)
-    assert_same(run_snapshot_counts(spark, inbox, state), src, screening.SNAPSHOT_COUNTS_SQL)
+    assert_same(run_snapshot_counts(spark, inbox, state, files_per_batch=1), src, screening.SNAPSHOT_COUNTS_SQL)
+
+
+def test_small_files_share_a_batch(spark, scratch):
+    src = data_dir("odd")
+    for name in ("history_items", "snapshot"):
+        _split(src, name, scratch, parts=6, first=6)
+    loader = run_history_stream(spark, scratch, os.path.join(scratch, "history"), daily=True)
+    assert len(loader.items.batches()) == 1
+    assert_same(loader.daily_activity(), src, reports.DAILY_ACTIVITY_SQL)
+    assert_same(run_snapshot_counts(spark, scratch, os.path.join(scratch, "counts")), src, screening.SNAPSHOT_COUNTS_SQL)
+    assert len(os.listdir(os.path.join(scratch, "counts", "_checkpoint", "commits"))) == 2  # one batch and its checksum

@@ -24,18 +24,14 @@ from pyspark.sql import functions as F
 
 from ..operators import history
 from ..operators.upserts import ItemTable
-from ..sources.tables import SCHEMAS
+from ..sources.tables import file_stream
 
 ORDER = ["fetched_at", "request_id"]
 
 
-def history_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def history_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the ``history_items`` files of ``folder`` in file order."""
-    return (
-        spark.readStream.schema(SCHEMAS["history_items"])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{folder}/history_items*.parquet")
-    )
+    return file_stream(spark, folder, "history_items", files_per_batch)
 
 
 def _earliest(rows: DataFrame) -> DataFrame:
@@ -57,7 +53,6 @@ class HistoryLoader:
 
     def process(self, raw: DataFrame, batch_id: int) -> None:
         batch = f"{batch_id:012d}"
-        raw = raw.persist()
         self.unreadable.append(history.unreadable_items(raw), batch)
         if batch not in self.items.batches():
             cand = history.clean_items(raw, with_fetch_order=True).persist()
@@ -86,7 +81,6 @@ class HistoryLoader:
                 delta.unpersist()
             self.items.append(winners, batch)
             cand.unpersist()
-        raw.unpersist()
 
     def _updated(self, touched: DataFrame) -> DataFrame:
         """Present counts of the ``touched`` wallets; zero and no actions where a wallet lost its last item."""
@@ -124,7 +118,7 @@ class HistoryLoader:
 
 
 def run_history_stream(
-    spark: SparkSession, folder: str, path: str, wallet_counts: bool = False, daily: bool = False, files_per_batch: int = 1
+    spark: SparkSession, folder: str, path: str, wallet_counts: bool = False, daily: bool = False, files_per_batch: int | None = None
 ) -> HistoryLoader:
     """Process every history file available in ``folder`` and stop; state and checkpoint live in ``path``."""
     loader = HistoryLoader(spark, path, wallet_counts, daily)
