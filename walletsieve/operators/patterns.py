@@ -69,10 +69,14 @@ def lockstep_wallets(items: DataFrame, window: int = MEETING, min_days: int = ME
     Time is cut into buckets of one window.  Per wallet and bucket only three times matter: the
     last one before it, any within, and the first one after it.  An item
     therefore meets one row of each other wallet, however often that wallet acts.
+    Meetings carry numbers in the order of the addresses, which take far less room.
     """
     finite = F.col("time_at").isNotNull() & ~F.isnan("time_at") & (F.abs("time_at") < float("inf"))
     acts = wallet_items(items).where(finite).select("wallet", "chain_id", "time_at", F.floor(F.col("time_at") / window).alias("bucket"))
     acts = stored(acts, "lockstep_wallets")
+    numbers = acts.select("wallet").distinct().orderBy("wallet").withColumn("number", F.monotonically_increasing_id())
+    numbers = stored(numbers, "lockstep_wallets")
+    acts = acts.join(numbers, "wallet").drop("wallet").withColumnRenamed("number", "wallet")
     active = acts.groupBy("wallet", "chain_id", "bucket").agg(F.min("time_at").alias("first"), F.max("time_at").alias("last"))
     seen_from = F.inline(F.array(*[
         F.struct((F.col("bucket") + step).alias("seen"), F.lit(step == 0).alias("within"), (F.col("last") if step == 1 else none).alias("before"), (F.col("first") if step == -1 else none).alias("after"))
@@ -87,9 +91,12 @@ def lockstep_wallets(items: DataFrame, window: int = MEETING, min_days: int = ME
     met = acts.join(others, ["chain_id", "bucket"]).where((F.col("wallet") != F.col("other")) & near)
     own = F.col("wallet") < F.col("other")
     per_day = met.groupBy(F.least("wallet", "other").alias("wallet_a"), F.greatest("wallet", "other").alias("wallet_b"), own.alias("own"), utc_day("time_at").alias("day")).agg(F.count(F.lit(1)).alias("n"))
-    return per_day.groupBy("wallet_a", "wallet_b").agg(
+    pairs = per_day.groupBy("wallet_a", "wallet_b").agg(
         F.count_if("own").alias("days"), F.sum(F.when(F.col("own"), F.col("n"))).alias("matched_a"), F.sum(F.when(~F.col("own"), F.col("n"))).alias("matched_b")
     ).where(F.col("days") >= min_days)
+    for x in ("wallet_a", "wallet_b"):
+        pairs = pairs.join(numbers.toDF("address", x), x).drop(x).withColumnRenamed("address", x)
+    return pairs.select("wallet_a", "wallet_b", "days", "matched_a", "matched_b")
 
 
 def action_combinations(items: DataFrame, one_in: int = ONE_IN) -> DataFrame:
