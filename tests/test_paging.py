@@ -62,3 +62,16 @@ def test_a_page_within_one_second_ends(spark, registry, scratch):
     get_page = lambda source, chain, start, count: (200, [x for x in items if start is None or x["time_at"] <= start][:count])
     pages = history_fetch(spark, registry.limit(1), get_page, scratch, pause=0)
     assert {str(i) for i in range(30, 35)} <= {r.tx_hash for r in paging.fetched_items(pages).collect()}
+
+
+def test_pages_are_handed_on_in_groups(spark, scratch, registry):
+    # a made-up service with one stream of 1,205 items
+    items = [{"tx_hash": str(i), "time_at": 9000.0 - i, "tx": "{}"} for i in range(1205)]
+    get_page = lambda source, chain, start, count: (200, [x for x in items if start is None or x["time_at"] < start][:count])
+    todo = paging.streams(registry.limit(1), ["eth"])
+    sizes = paging.fetch_pages(todo, get_page, page_items=1, pause=0).select("source").mapInArrow(
+        lambda batches: (b.slice(0, 1) for b in batches if b.num_rows), "source string"
+    )
+    pages = paging.fetch_pages(todo, get_page, page_items=1, pause=0)
+    assert [r.tx_hash for r in paging.fetched_items(pages).collect()] == [x["tx_hash"] for x in items]
+    assert sizes.count() < 10

@@ -3,7 +3,7 @@
 A stream is the history of one referral address on one chain, newest items first.
 Every request names the time to continue from; a page with fewer items than asked for ends
 the stream.  Streams are dealt over a few tasks, since the service, not the
-cluster, sets the pace, and every page is handed on as it arrives, so a long stream
+cluster, sets the pace, and pages are handed on in groups of bounded size, so a long stream
 needs no more memory than a short one.
 
 The pages carry both results: the request log and the items.  What the log shows as
@@ -11,14 +11,16 @@ unfinished can be continued later from the time where it stopped.
 """
 
 import datetime
+import itertools
 import time
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from .pages import PAGE_SCHEMA
+from .pages import ITEM_SCHEMA, PAGE_SCHEMA
 
 #: Chains that referral addresses are looked up on, by the service's short codes.
 CHAINS = [
@@ -32,9 +34,18 @@ AT_ONCE = 5
 #: Attempts at a request that fails without an answer, and the seconds between them.
 ATTEMPTS = 5
 PAUSE = 60.0
+#: Pages handed on together; a message to Spark for each would take longer than the page itself.
+PAGES_TOGETHER = 500
 
 _ITEMS = PAGE_SCHEMA["history_list"].dataType.simpleString()
 _PAGES = f"source string, chain_id string, page_no int, start_time long, status int, requested_at timestamp, history_list {_ITEMS}"
+_ITEM = pa.struct([(f.name, pa.float64() if f.dataType == T.DoubleType() else pa.string()) for f in ITEM_SCHEMA])
+_COLUMNS = pa.schema(
+    [
+        ("source", pa.string()), ("chain_id", pa.string()), ("page_no", pa.int32()), ("start_time", pa.int64()),
+        ("status", pa.int32()), ("requested_at", pa.timestamp("us", "UTC")), ("history_list", pa.list_(_ITEM)),
+    ]
+)
 
 #: ``(source, chain_id, start_time, count) -> (status, items)``; ``start_time`` is None for the newest page.
 GetPage = Callable[[str, str, int | None, int], tuple[int, list[dict]]]
@@ -77,14 +88,12 @@ def fetch_pages(todo: DataFrame, get_page: GetPage, page_items: int = PAGE_ITEMS
                 oldest = int(items[-1]["time_at"])
                 start = oldest - 1 if oldest == start else oldest
 
-    def fetched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = [c.split()[0] for c in _PAGES.split(f" {_ITEMS}")[0].split(", ")]
-        for batch in batches:
-            for source, chain, start in zip(batch["source"], batch["chain_id"], batch["start_time"]):
-                for page in pages_of(source, chain, None if pd.isna(start) else int(start)):
-                    yield pd.DataFrame([page], columns=columns).astype({"start_time": "Int64", "status": "Int32"})
+    def fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pages = (page for batch in batches for stream in batch.to_pylist() for page in pages_of(*stream.values()))
+        while group := list(itertools.islice(pages, PAGES_TOGETHER)):
+            yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*group), _COLUMNS)], schema=_COLUMNS)
 
-    return todo.select("source", "chain_id", "start_time").repartition(at_once).mapInPandas(fetched, _PAGES)
+    return todo.select("source", "chain_id", "start_time").repartition(at_once).mapInArrow(fetched, _PAGES)
 
 
 def request_log(pages: DataFrame) -> DataFrame:
