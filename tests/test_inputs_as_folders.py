@@ -1,6 +1,7 @@
 """Inputs as a cluster stores them: tables in folders of several files, hot streams, and texts that are empty rather than missing."""
 
 import datetime
+import os
 
 from pyspark.sql import functions as F
 
@@ -34,6 +35,26 @@ def test_parts_keep_empty_and_missing_texts_apart(spark, scratch):
     assert sorted(map(str, back.collect())) == sorted(map(str, raw.collect()))
 
 
+def test_parts_with_differing_headers_are_found_by_tasks(spark, scratch):
+    # made-up parts; folder names hold a blank, a percent sign and a plus
+    for i, text in enumerate(['tx_hash,"source"\na,b\n', "source,tx_hash\r\nd,c\r\n", "tx_hash,tx\ne,\"two\nlines\"\n", ""]):
+        os.makedirs(f"{scratch}/parts/s= 0%3A+{i}")
+        with open(f"{scratch}/parts/s= 0%3A+{i}/p.csv", "w", newline="") as part:
+            part.write(text)
+    os.makedirs(f"{scratch}/parts/_old")
+    with open(f"{scratch}/parts/_old/p.csv", "w") as part:
+        part.write("tx_hash\nz\n")
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("headers", "")
+    try:
+        found = csv_parts.read_parts(spark, f"{scratch}/parts")
+        assert tracker.getJobIdsForGroup("headers")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    rows = {(r.tx_hash, r.source, r.tx) for r in found.collect()}
+    assert rows == {("a", "b", None), ("c", "d", None), ("e", None, "two\nlines")}
+
+
 def test_stage_survives_a_half_written_marker(spark, scratch):
     stages = Stages(spark, scratch)
     spark.createDataFrame([], "path string").write.json(stages._marker("load"))

@@ -12,6 +12,7 @@ unions the groups by column name.
 """
 
 from collections import defaultdict
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,50 +53,34 @@ def read_written_parts(spark: SparkSession, path: str, schema: T.StructType = SC
     return spark.read.schema(schema).options(**READ_OPTIONS).csv(path).select(*schema.fieldNames())
 
 
-def _part_files(spark: SparkSession, path: str):
-    """CSV files under ``path``; folders and files starting with ``_`` or ``.`` are not parts."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(conf)
-    it = fs.listFiles(root, True)
-    files = []
-    while it.hasNext():
-        st = it.next()
-        p = st.getPath()
-        rel = p.toString()[len(fs.makeQualified(root).toString()):]
-        if any(seg.startswith(("_", ".")) for seg in rel.split("/") if seg):
-            continue
-        if p.getName().endswith(".csv"):
-            files.append((p.toString(), fs))
-    return files
-
-
-def _header(path: str, fs, spark: SparkSession) -> tuple:
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(jvm.org.apache.hadoop.fs.Path(path))
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine() or ""
-    finally:
-        stream.close()
-    return tuple(c.strip().strip('"') for c in line.split(","))
+def _headers(spark: SparkSession, path: str) -> dict[tuple, list[str]]:
+    """The CSV files under ``path`` by header; folders and files starting with ``_`` or ``.`` are not parts.
+
+    A file's first block lies in one task and is read in order, so its first line is the one with
+    the smallest row number.  Only one row per file leaves the tasks.
+    """
+    lines = spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.csv").text(path)
+    first = lines.where("_metadata.file_block_start = 0").select(
+        F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("row")
+    )
+    found = first.groupBy("file").agg(F.min_by("value", "row").alias("header"))
+    groups = defaultdict(list)
+    for r in found.orderBy("file").toLocalIterator():
+        groups[tuple(c.strip().strip('"') for c in r.header.split(","))].append(unquote(r.file))  # Spark gives it URL-encoded
+    return groups
 
 
 def read_parts(spark: SparkSession, path: str, schema: T.StructType = SCHEMAS["history_items"]) -> DataFrame:
     """Union of all CSV parts under ``path`` by column name; absent columns are null.
 
-    Each file's header is read first (one line per file); files with the same
+    Each file's header is found first, by all tasks together; files with the same
     header are read together with that header's columns and types, and the
     groups are combined with ``unionByName``.  Columns not in ``schema`` are
     ignored; every row of every part is kept.
     """
     types = {f.name: f.dataType for f in schema.fields}
-    groups = defaultdict(list)
-    for file, fs in _part_files(spark, path):
-        groups[_header(file, fs, spark)].append(file)
     result = None
-    for header, files in sorted(groups.items()):
+    for header, files in sorted(_headers(spark, path).items()):
         cols = [c for c in header]
         group_schema = T.StructType([T.StructField(c, types.get(c, T.StringType()), True) for c in cols])
         df = spark.read.schema(group_schema).options(**READ_OPTIONS).csv(files)
