@@ -7,7 +7,7 @@ import pytest
 
 from walletsieve.operators import distribution, history, matching, patterns, screening
 from walletsieve.operators.followup import placed_steps
-from walletsieve.plans import findings
+from walletsieve.plans import findings, jobs
 from walletsieve.sources.tables import Inputs
 
 from .compare import assert_same, rows_of
@@ -128,3 +128,9 @@ def test_only_unambiguous_entries_are_completed(spark):
     assert sorted(map(tuple, got.collect())) == [
         ("0x1", 1, whole[2], True), ("0x77", 0, None, None), ("0xabcdef012345", 2, None, None), (long, 1, whole[0], False), (long + "0" * 26, 1, whole[0], False),
     ]
+
+
+@pytest.mark.parametrize("job", [jobs.drop_reasons, jobs.dedicated_share, jobs.source_overlap, jobs.value_summary, jobs.cluster_summary, jobs.cluster_blacklist_spread])
+def test_reports_read_the_decoded_items(spark, job):
+    plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" not in plan and "JsonToStructs" not in plan

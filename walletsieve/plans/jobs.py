@@ -24,12 +24,17 @@ def _items(t: Inputs) -> DataFrame:
     return history.clean_items(t.history_items)
 
 
-def _profile(t: Inputs) -> DataFrame:
-    return screening.wallet_profile(_items(t), t.blacklist, t.snapshot, t.balances, t.wallet_labels)
+def _stored_items(t: Inputs, with_recipient: bool = False) -> DataFrame:
+    """The items written once, for jobs that use them more than once: decoding is most of the work."""
+    return workspace.stored(history.clean_items(t.history_items, with_recipient), "items")
 
 
-def _shortlist(t: Inputs, include_optional: bool = True) -> DataFrame:
-    return screening.shortlist(_profile(t), include_optional)
+def _profile(t: Inputs, items: DataFrame | None = None) -> DataFrame:
+    return screening.wallet_profile(_items(t) if items is None else items, t.blacklist, t.snapshot, t.balances, t.wallet_labels)
+
+
+def _shortlist(t: Inputs, include_optional: bool = True, items: DataFrame | None = None) -> DataFrame:
+    return screening.shortlist(_profile(t, items), include_optional)
 
 
 def _read_back(spark: SparkSession, path: str, columns) -> DataFrame:
@@ -176,24 +181,27 @@ def wallet_software(spark: SparkSession, folder: str) -> DataFrame:
 def software_report(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
     out = workspace.new_run_dir(spark, "software_report")
-    df = attribution.software_report(_items(t), t.software_registry, _shortlist(t))
+    items = _stored_items(t)
+    df = attribution.software_report(items, t.software_registry, _shortlist(t, items=items))
     workspace.write_parquet(df, f"{out}/report")
     return _read_back(spark, f"{out}/report", ["software_id", "software", "found", "kept"])
 
 
 def drop_reasons(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return attribution.drop_reasons(_items(t), t.software_registry, _profile(t))
+    items = _stored_items(t)
+    return attribution.drop_reasons(items, t.software_registry, _profile(t, items))
 
 
 def dedicated_share(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return attribution.dedicated_share(_items(t), t.software_registry, _shortlist(t))
+    items = _stored_items(t)
+    return attribution.dedicated_share(items, t.software_registry, _shortlist(t, items=items))
 
 
 def source_overlap(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return attribution.source_overlap(_items(t), t.software_registry)
+    return attribution.source_overlap(_stored_items(t), t.software_registry)
 
 
 def registry_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,7 +260,8 @@ def balance_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def value_summary(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    return reports.value_summary(_items(t), _shortlist(t))
+    items = _stored_items(t)
+    return reports.value_summary(items, _shortlist(t, items=items))
 
 
 def project_evidence(spark: SparkSession, folder: str) -> DataFrame:
@@ -319,8 +328,8 @@ def wallet_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    items = _items(t)
-    clusters = graph.connected_components(_links(t))
+    items = _stored_items(t, with_recipient=True)
+    clusters = graph.connected_components(graph.transfer_links(items))
     senders = history.wallet_items(items).select("wallet").distinct()
     candidates = screening.candidate_wallets(items, t.blacklist, t.snapshot).select("wallet")
     listed = screening.blacklisted_wallets(t.blacklist)
@@ -329,8 +338,9 @@ def cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_blacklist_spread(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    clusters = graph.connected_components(_links(t))
-    candidates = screening.candidate_wallets(_items(t), t.blacklist, t.snapshot).select("wallet")
+    items = _stored_items(t, with_recipient=True)
+    clusters = graph.connected_components(graph.transfer_links(items))
+    candidates = screening.candidate_wallets(items, t.blacklist, t.snapshot).select("wallet")
     return graph.blacklist_spread(clusters, candidates, screening.blacklisted_wallets(t.blacklist))
 
 
