@@ -6,6 +6,7 @@ import time
 import pyarrow.parquet as pq
 
 from walletsieve.operators import history, reports, screening
+from walletsieve.operators.upserts import ItemTable
 from walletsieve.streaming.history_stream import run_history_stream
 from walletsieve.streaming.snapshot_stream import run_snapshot_counts
 
@@ -71,3 +72,12 @@ def test_small_files_share_a_batch(spark, scratch):
     assert_same(loader.daily_activity(), src, reports.DAILY_ACTIVITY_SQL)
     assert_same(run_snapshot_counts(spark, scratch, os.path.join(scratch, "counts")), src, screening.SNAPSHOT_COUNTS_SQL)
     assert len(os.listdir(os.path.join(scratch, "counts", "_checkpoint", "commits"))) == 2  # one batch and its checksum
+
+
+def test_batches_are_logged_without_python_workers(spark, scratch, monkeypatch):
+    table = ItemTable(spark, f"{scratch}/table")
+    rows = spark.range(3)
+    monkeypatch.setattr(type(spark), "createDataFrame", None)
+    table.append(rows, "first")
+    table.append(rows, "first")
+    assert table.batches() == {"first"} and table.read().count() == 3

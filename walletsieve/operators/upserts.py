@@ -15,6 +15,12 @@ from pyspark.sql.utils import AnalysisException
 from ..functions import addresses
 
 
+def log_row(spark: SparkSession, log: str, **values) -> None:
+    """Append one row to the JSON dataset ``log``; planned as constants, so it starts no Python worker."""
+    row = spark.range(0, 1, 1, 1).select(*[F.lit(value).alias(name) for name, value in values.items()])
+    row.write.mode("append").json(log)
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -38,9 +44,7 @@ class VersionedTable:
         version, _ = self.current()
         folder = f"{self.path}/v{version + 1:08d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(folder)
-        self.spark.createDataFrame([(version + 1, folder)], "version long, folder string").coalesce(1).write.mode(
-            "append"
-        ).json(self.log)
+        log_row(self.spark, self.log, version=version + 1, folder=folder)
         return folder
 
 
@@ -121,9 +125,7 @@ class ItemTable:
             return
         folder = f"{self.path}/batch-{batch}-{uuid.uuid4().hex[:8]}"
         rows.write.mode("errorifexists").parquet(folder)
-        self.spark.createDataFrame([(batch, folder)], "batch string, folder string").coalesce(1).write.mode(
-            "append"
-        ).json(self.log)
+        log_row(self.spark, self.log, batch=batch, folder=folder)
 
     def read(self):
         folders = self.folders()
@@ -137,7 +139,5 @@ class ItemTable:
         new = items if current is None else items.join(current.select(*key), list(key), "left_anti")
         folder = f"{self.path}/batch-{batch}-{uuid.uuid4().hex[:8]}"
         new.write.mode("errorifexists").parquet(folder)
-        self.spark.createDataFrame([(batch, folder)], "batch string, folder string").coalesce(1).write.mode(
-            "append"
-        ).json(self.log)
+        log_row(self.spark, self.log, batch=batch, folder=folder)
         return folder
