@@ -86,3 +86,32 @@ def test_each_text_is_read_once(spark):
     raw = spark.createDataFrame([(s, "a") for s in SAMPLES], "tx string, source string")
     plan = history.decode_items(raw)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(") == 1
+
+
+# Made-up records on the border of what is read without the JSON reader.
+BORDER = [
+    "{'name': 'a', 'name': 'b'}",
+    "{'name': 'x', 'name': None}",
+    "{'name': 'a\"b'}",
+    "{'name': 'a\tb', 'params': ['a\tb', 'c']}",
+    "{'params': ['a, b', 1, 0]}",
+    "{'params': ['a', 7], 'params': []}",
+    "{'params': [01]}",
+    "{'params': [1, ]}",
+    "{'a': 1, }",
+    "{'a': 01}",
+    "{'a': 1x}",
+    "{'name\": 'a'}",
+    "{'name': '\x01'}",
+    "\x01\x01\x01",
+    "{\"name\": 'a', 'from_addr': \"\"}",
+]
+
+
+def test_plain_records_are_read_like_all_others(spark):
+    tx = F.col("tx")
+    plain = txrecord.decode(tx)
+    df = spark.createDataFrame([(s,) for s in SAMPLES + BORDER], "tx string")
+    assert df.select(tx, plain.alias("a"), txrecord._decode_any(tx).alias("b")).where(~F.col("a").eqNullSafe(F.col("b"))).collect() == []
+    usual = "{'fee': 1.5e-05, 'from_addr': '0xAb', 'name': 'relay', 'params': ['0xcd', 0], 'status': 1, 'note': None}"
+    assert spark.range(1).select(F.lit(usual).rlike(txrecord.PLAIN_RECORD)).first()[0]

@@ -6,6 +6,10 @@ the JVM: the text is split into string literals and bare runs with one regular
 expression, the Python constants in bare runs become their JSON spelling, and
 ``from_json`` reads the result.  Text whose quotes do not balance, that is not a
 single ``{...}`` record, or that the JSON reader rejects is unreadable.
+
+Most records are a plain list of fields, alike in both spellings.  One regular
+expression checks such a text to its end and picks the fields, which is faster;
+only other text takes the way above.
 """
 
 from pyspark.sql import Column
@@ -42,6 +46,22 @@ PY_TRACES = r"[(,_.](?:(?<=\()|(?<=,)\s*[}\]]|(?<=\d_)\d|(?<=[^\w.]\.)\d|(?<=\d\
 # An escape that no further backslash precedes; the first group holds pairs of backslashes before it.
 ESCAPE = r"(?<!\\)((?:\\\\)*)\\"
 
+# What plain records consist of: text without quotes or escapes, numbers, constants and lists
+# of text and whole numbers, which JSON spells the same but for the quotes.
+PLAIN_TEXT = r"""'[^'"\\]*+'|"[^'"\\]*+\""""
+PLAIN_NUMBER = r"-?(?:0|[1-9]\d{0,17}+)(?:\.\d{1,40}+)?(?:[eE][-+]?\d{1,2}+)?"
+PLAIN_ITEM = r"""(?:'[^'",\\\x00-\x1f]*+'|"[^'",\\\x00-\x1f]*+"|0|[1-9]\d{0,17}+)"""
+PLAIN_LIST = rf"\[(?:{PLAIN_ITEM}(?:, (?!\])|(?=\])))*+\]"
+PLAIN_FIELD = (
+    rf"""['"](?:(?<=')from_addr'|(?<=")from_addr"): ({PLAIN_TEXT})"""
+    rf"""|['"](?:(?<=')name'|(?<=")name"): ({PLAIN_TEXT})"""
+    rf"""|['"](?:(?<=')params'|(?<=")params"): ({PLAIN_LIST})"""
+    rf"""|(?!.(?:from_addr|name|params)['"])(?:'\w++'|"\w++"): (?:{PLAIN_TEXT}|{PLAIN_NUMBER}|{PLAIN_LIST}|None|True|False|null|true|false)"""
+)
+PLAIN_RECORD = rf"\A\{{(?:(?:{PLAIN_FIELD})(?:, (?!\}})|(?=\}})))++\}}\z"
+# Stands before each field picked from a plain record.
+MARK = "\x01"
+
 # Fields read from the record; params holds a recipient first for relays and bridges.
 TX_SCHEMA = T.StructType(
     [
@@ -93,6 +113,23 @@ def decode(tx: Column) -> Column:
     ``ok`` is false only for non-null text that is not one complete record; the
     other fields are null then.  Null text gives ``ok`` true and null fields.
     """
+    picked = F.regexp_replace(tx, PLAIN_RECORD, "".join(f"{MARK}${i + 1}" for i in range(len(TX_SCHEMA))))
+
+    def fields(parts: Column) -> Column:
+        from_addr, name, params = (F.when(F.get(parts, i + 1) != "", F.get(parts, i + 1)) for i in range(len(TX_SCHEMA)))
+        plain = F.struct(
+            F.lit(True).alias("ok"),
+            F.btrim(from_addr, F.lit("'\"")).alias("from_addr"),
+            F.btrim(name, F.lit("'\"")).alias("name"),
+            F.replace(F.translate(params, "'", '"'), F.lit(", "), F.lit(",")).alias("params"),
+        )
+        return F.when(F.size(parts) == len(TX_SCHEMA) + 1, plain).otherwise(_decode_any(tx))
+
+    return _once(F.split(F.when(~tx.contains(MARK), picked), MARK), fields)
+
+
+def _decode_any(tx: Column) -> Column:
+    """As :func:`decode`, for every spelling of a record."""
     tokens = F.regexp_extract_all(tx, F.lit(TOKEN_PATTERN), 0)
     as_json = (
         F.when(tx.rlike(PY_TRACES), _to_json(tokens, PY_CONSTANTS + PY_SPELLINGS))
