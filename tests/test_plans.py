@@ -3,6 +3,7 @@
 import pytest
 
 from walletsieve.operators import history, screening
+from walletsieve.plans import followup
 from walletsieve.sources.tables import Inputs
 
 from .conftest import data_dir
@@ -24,3 +25,8 @@ def test_plans_stay_in_the_jvm(spark, which):
     for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert banned not in plan
     assert "struct<sender_wallet:string>" in plan
+
+
+def test_shortlist_changes_decodes_the_history_once(spark):
+    plan = followup.shortlist_changes(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json(" not in plan

@@ -49,7 +49,11 @@ def clean_items(raw: DataFrame, with_recipient: bool = False, with_fetch_order:
     ``with_fetch_order`` keeps the chosen copy's ``fetched_at`` and
     ``request_id``, which incremental loads compare against later copies.
     """
-    decoded = decode_items(raw, with_recipient)
+    return first_copies(decode_items(raw, with_recipient), with_recipient, with_fetch_order)
+
+
+def first_copies(decoded: DataFrame, with_recipient: bool = False, with_fetch_order: bool = False) -> DataFrame:
+    """As :func:`clean_items`, from rows that are decoded already."""
     carried = ["time_at", "wallet", "action", "project_id", "usd_value", "tx_ok"]
     if with_recipient:
         carried.append("recipient")

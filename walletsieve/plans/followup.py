@@ -37,16 +37,18 @@ def ruled_shortlist(spark: SparkSession, folder: str) -> DataFrame:
 def shortlist_changes(spark: SparkSession, folder: str, published: str = PUBLISHED, first_round: str = FIRST_ROUND) -> DataFrame:
     """What a later download and blacklist round changed in the published shortlist."""
     t = Inputs(spark, folder)
+    # both lists come from the same decoded rows
+    decoded = workspace.stored(history.decode_items(t.history_items).drop("tx"), "shortlist_changes")
 
-    def listed(raw: DataFrame, blacklist: DataFrame) -> DataFrame:
-        items = history.clean_items(raw)
+    def listed(rows: DataFrame, blacklist: DataFrame) -> DataFrame:
+        items = history.first_copies(rows)
         return screening.shortlist(screening.wallet_profile(items, blacklist, t.snapshot, t.balances, t.wallet_labels))
 
     before = listed(
-        t.history_items.where(F.col("fetched_at") < F.lit(published).cast("timestamp")),
+        decoded.where(F.col("fetched_at") < F.lit(published).cast("timestamp")),
         t.blacklist.where(F.col("list_name") == first_round),
     )
-    return followup.shortlist_changes(before, listed(t.history_items, t.blacklist))
+    return followup.shortlist_changes(before, listed(decoded, t.blacklist))
 
 
 def script_twins(spark: SparkSession, folder: str) -> DataFrame:
