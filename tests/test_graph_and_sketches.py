@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from walletsieve.operators import graph, learning, sketches
 from walletsieve.plans import jobs
@@ -154,3 +155,10 @@ def test_later_reviews_confirm_the_proposed_types(spark):
     proposed = learning.propose_types(later, types.where("review_round = 1")).withColumnRenamed("action_type", "proposed")
     right = proposed.join(later, "action").where("proposed = action_type").count()
     assert right > 0.95 * later.count()
+
+
+def test_links_of_components_are_computed_once(spark):
+    links = spark.range(1, 5).select(F.col("id").cast("string").alias("a"), F.greatest("id", F.lit(3)).cast("string").alias("b"))
+    labels = graph.component_labels(links)
+    assert "Range (" not in labels._jdf.queryExecution().optimizedPlan().toString()
+    assert {tuple(r) for r in labels.collect()} == {("1", "1"), ("2", "1"), ("3", "1"), ("4", "4")}

@@ -49,10 +49,10 @@ def component_labels(links: DataFrame) -> DataFrame:
     Links with a null end are ignored; a self-link only labels its vertex.
     """
     links = links.where("a is not null and b is not null")
-    alone = links.where("a = b").select(F.col("a").alias("v")).distinct()
-    links = stored(
-        links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "components"
-    )
+    # written before it is split, so that what the links come from is computed once
+    links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "components")
+    alone = links.where("a = b").select(F.col("a").alias("v"))
+    links = links.where("a != b")
     state = None
     while True:
         both = links.union(links.select("b", "a"))
