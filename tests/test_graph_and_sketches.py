@@ -162,3 +162,9 @@ def test_links_of_components_are_computed_once(spark):
     labels = graph.component_labels(links)
     assert "Range (" not in labels._jdf.queryExecution().optimizedPlan().toString()
     assert {tuple(r) for r in labels.collect()} == {("1", "1"), ("2", "1"), ("3", "1"), ("4", "4")}
+
+
+def test_ranking_reads_stored_links(spark, monkeypatch):
+    monkeypatch.setattr(graph, "pagerank", lambda links: links)
+    plan = jobs.recipient_rank(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json(" not in plan

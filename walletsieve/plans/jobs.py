@@ -345,7 +345,8 @@ def cluster_blacklist_spread(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recipient_rank(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.pagerank(_links(Inputs(spark, folder)))
+    # the ranking needs the links several times
+    return graph.pagerank(workspace.stored(_links(Inputs(spark, folder)), "recipient_rank"))
 
 
 # ---------------------------------------------------------------- sketches
