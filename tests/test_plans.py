@@ -30,3 +30,11 @@ def test_plans_stay_in_the_jvm(spark, which):
 def test_shortlist_changes_decodes_the_history_once(spark):
     plan = followup.shortlist_changes(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert "from_json(" not in plan
+
+
+def test_rows_are_dealt_over_tasks_before_they_are_decoded(spark):
+    raw = Inputs(spark, data_dir("sf0.001")).history_items
+    plan = history.clean_items(raw)._jdf.queryExecution().optimizedPlan().toString()
+    # inputs stand below what reads them
+    assert 0 <= plan.index("from_json(") < plan.index("RepartitionByExpression")
+    assert plan.count("RepartitionByExpression") == 1

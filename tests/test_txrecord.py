@@ -115,3 +115,13 @@ def test_plain_records_are_read_like_all_others(spark):
     assert df.select(tx, plain.alias("a"), txrecord._decode_any(tx).alias("b")).where(~F.col("a").eqNullSafe(F.col("b"))).collect() == []
     usual = "{'fee': 1.5e-05, 'from_addr': '0xAb', 'name': 'relay', 'params': ['0xcd', 0], 'status': 1, 'note': None}"
     assert spark.range(1).select(F.lit(usual).rlike(txrecord.PLAIN_RECORD)).first()[0]
+
+
+def test_flat_records_are_readable(spark):
+    tx = F.col("tx")
+    df = spark.createDataFrame([(s,) for s in SAMPLES + BORDER], "tx string")
+    assert df.where(txrecord.is_flat_record(tx) & ~txrecord.decode(tx)["ok"]).collect() == []
+    flat = {r.tx for r in df.where(txrecord.is_flat_record(tx)).collect()}
+    assert "{'name': 0}" in flat and "{'name': 'a'}}" not in flat
+    unreadable = {r.tx for r in history.unreadable_items(df).collect()}
+    assert unreadable == {s for s in SAMPLES + BORDER if s is not None} - {r.tx for r in df.where(txrecord.decode(tx)["ok"]).collect()}

@@ -150,6 +150,17 @@ def _decode_any(tx: Column) -> Column:
     return _once(records, fields)
 
 
+def is_flat_record(tx: Column) -> Column:
+    """True for text that the JSON reader takes as it is, as one record without nested ones or escapes.
+
+    Such text is readable; any other text may be.  Costs a fraction of :func:`decode`.
+    """
+    # the only closing brace stands at the end, so nothing can follow the record
+    flat = tx.startswith("{") & (F.locate("}", tx) == F.length(tx)) & ~tx.contains("\\")
+    records = F.from_json(F.when(flat, F.concat(F.lit("["), tx, F.lit("]"))), "array<struct<name string>>", _JSON_OPTIONS)
+    return F.get(records, 0).isNotNull()
+
+
 def wallet_of(decoded: Column) -> Column:
     """Sender wallet: ``from_addr`` normalised, null when missing or malformed."""
     return addresses.clean(decoded["from_addr"])

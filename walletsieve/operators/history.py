@@ -5,8 +5,8 @@ chain is fetched again days later, and some rows are exact copies.  An item is a
 distinct ``(source, chain_id, tx_hash)`` with the source trimmed and
 lower-cased; the copy fetched first (ties: smaller request id) represents it.
 
-Decoding happens before de-duplication, so the shuffle on the item key carries
-the small decoded columns rather than the raw transaction text.
+Decoding is most of the work.  The rows are dealt by item key before it, so that all
+tasks share it however few row groups the files have; de-duplication needs no other shuffle.
 """
 
 from pyspark.sql import DataFrame
@@ -49,28 +49,34 @@ def clean_items(raw: DataFrame, with_recipient: bool = False, with_fetch_order:
     ``with_fetch_order`` keeps the chosen copy's ``fetched_at`` and
     ``request_id``, which incremental loads compare against later copies.
     """
-    return first_copies(decode_items(raw, with_recipient), with_recipient, with_fetch_order)
+    dealt = raw.withColumn("source", addresses.normalize("source")).repartition(*ITEM_KEY)
+    return _first_of_dealt(decode_items(dealt, with_recipient, normalize_source=False), with_recipient, with_fetch_order)
 
 
 def first_copies(decoded: DataFrame, with_recipient: bool = False, with_fetch_order: bool = False) -> DataFrame:
     """As :func:`clean_items`, from rows that are decoded already."""
+    needed = [c for c in decoded.columns if c not in ("tx", "cate_id")]
+    return _first_of_dealt(decoded.select(*needed).repartition(*ITEM_KEY), with_recipient, with_fetch_order)
+
+
+def _first_of_dealt(decoded: DataFrame, with_recipient: bool, with_fetch_order: bool) -> DataFrame:
+    """The first copy of each item, from decoded rows that are partitioned by item key."""
     carried = ["time_at", "wallet", "action", "project_id", "usd_value", "tx_ok"]
     if with_recipient:
         carried.append("recipient")
     if with_fetch_order:
         carried += ["fetched_at", "request_id"]
     first = F.min_by(F.struct(*carried), F.struct("fetched_at", "request_id")).alias("first")
-    kept = decoded.select(*ITEM_KEY, *dict.fromkeys([*carried, "fetched_at", "request_id"]))
-    # one exchange of the decoded columns by item key; the aggregate needs no other
-    out = kept.repartition(*ITEM_KEY).groupBy(*ITEM_KEY).agg(first).select(*ITEM_KEY, "first.*")
+    # sorted by the hash first, which differs in nearly all rows, so that few comparisons look further
+    out = decoded.groupBy("tx_hash", "source", "chain_id").agg(first).select(*ITEM_KEY, "first.*")
     extra = (["recipient"] if with_recipient else []) + (["fetched_at", "request_id"] if with_fetch_order else [])
     return out.select(*HISTORY_COLUMNS, *extra)
 
 
 def unreadable_items(raw: DataFrame) -> DataFrame:
     """Raw rows whose transaction text is present but not one readable record."""
-    ok = txrecord.decode(F.col("tx"))["ok"]
-    return raw.where(~ok)
+    # only the few texts that the quick check leaves open are decoded
+    return raw.where(~txrecord.is_flat_record(F.col("tx")) & ~txrecord.decode(F.col("tx"))["ok"])
 
 
 def wallet_items(items: DataFrame) -> DataFrame:
