@@ -134,3 +134,12 @@ def test_only_unambiguous_entries_are_completed(spark):
 def test_reports_read_the_decoded_items(spark, job):
     plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert "from_json" not in plan and "JsonToStructs" not in plan
+
+
+def test_pairs_of_labels_are_not_gathered_before_they_are_compared(spark):
+    # made-up labels, some with characters beyond the first plane and some shorter than a gram
+    labels = ["a", "ab", "a\x00", "\U0001F600\U0001F601 and more", "\U0001F600\U0001F602 and more", "Farm of wallets 1", " farm  of wallets 12", "FARM of wallets 1"]
+    table = spark.createDataFrame([(f"w{i}", s) for i, s in enumerate(labels)], "wallet string, label string")
+    got = matching.similar_labels(table.selectExpr("*", "timestamp'2024-01-01' as scraped_at"))
+    assert "Aggregate" not in got._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in got.collect()] == [("farm of wallets 1", "farm of wallets 12", 15 / 16, 3)]

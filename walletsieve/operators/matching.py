@@ -40,34 +40,46 @@ def blacklist_completion(blacklist: DataFrame, known: DataFrame, reported: DataF
     return marked.select("entry", "matches", "wallet", F.when(F.col("wallet").isNotNull(), F.coalesce("reported", F.lit(False))).alias("reported"))
 
 
+def _gram_code(gram: F.Column) -> F.Column:
+    """The characters of ``gram`` as one number, 21 bits each; negative for fewer than ``GRAM``."""
+    code = F.lit(0).cast("long")
+    for i in range(GRAM):
+        code = F.shiftleft(code, 21).bitwiseOR(F.ascii(F.substring(gram, i + 1, 1)).cast("long"))
+    return F.when(F.length(gram) < GRAM, -code - F.length(gram)).otherwise(code)
+
+
 def similar_labels(labels: DataFrame) -> DataFrame:
     """Pairs of current labels that are nearly the same text.
 
     Two sets that share four fifths of their grams share one among the rarest few of each,
-    so labels only meet on those; every pair that meets is then compared in full.
+    so labels only meet on those.  Both bring all their grams along and are compared in full
+    where they meet on the first rare gram they share, so no list of candidates is ever held.
     """
     part, whole = SIMILAR
     text = F.btrim(F.regexp_replace(F.lower("label"), r"(?U)\s+", " "), F.lit(" "))
     texts = latest_labels(labels).select(text.alias("text")).where("text != ''").groupBy("text").agg(F.count(F.lit(1)).alias("wallets"))
-    pieces = F.transform(F.sequence(F.lit(1), F.length("text") - GRAM + 1), lambda i: F.substring("text", i, F.lit(GRAM)))
-    grams = F.when(F.length("text") < GRAM, F.array("text")).otherwise(F.array_distinct(pieces))
-    texts = stored(texts.withColumn("grams", grams), "similar_labels")
+    pieces = F.transform(F.sequence(F.lit(1), F.length("text") - GRAM + 1), lambda i: _gram_code(F.substring("text", i, F.lit(GRAM))))
+    grams = F.when(F.length("text") < GRAM, F.array(_gram_code(F.col("text")))).otherwise(F.array_distinct(pieces))
+    each = stored(texts.select("text", "wallets", F.explode(grams).alias("gram")), "similar_labels")
 
-    each = texts.select("text", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
     common = each.groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
-    ordered = each.join(common, "gram").groupBy("text", "size").agg(F.sort_array(F.collect_list(F.struct("n", "gram"))).alias("grams"))
-    rarest = F.slice("grams", 1, (F.col("size") - F.ceil(F.col("size") * part / whole) + 1).cast("int"))
-    keys = stored(ordered.select("text", "size", F.explode(rarest["gram"]).alias("gram")), "similar_labels")
-    a, b = (keys.select(F.col("text").alias(f"label_{x}"), F.col("size").alias(f"size_{x}"), "gram") for x in "ab")
-    near_size = (F.col("size_a") * whole >= F.col("size_b") * part) & (F.col("size_b") * whole >= F.col("size_a") * part)
-    pairs = a.join(b, "gram").where((F.col("label_a") < F.col("label_b")) & near_size).select("label_a", "label_b").distinct()
-
-    for x in "ab":
-        pairs = pairs.join(texts.toDF(f"label_{x}", f"wallets_{x}", f"grams_{x}"), f"label_{x}")
-    shared = pairs.withColumn("shared", F.size(F.array_intersect("grams_a", "grams_b")))
-    shared = shared.withColumn("either", F.size("grams_a") + F.size("grams_b") - F.col("shared"))
+    ordered = each.join(common, "gram").groupBy("text", "wallets").agg(F.sort_array(F.collect_list(F.struct("n", "gram")))["gram"].alias("grams"))
+    size = F.size("grams")
+    ordered = stored(ordered.withColumn("rare", F.slice("grams", 1, (size - F.ceil(size * part / whole) + 1).cast("int"))), "similar_labels")
+    # a fixed number of parts, as few small rows can make very many pairs
+    parts = int(labels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = ordered.select("*", F.explode("rare").alias("gram")).repartition(parts, "gram")
+    a, b = (keys.select("gram", *[F.col(c).alias(f"{c}_{x}") for c in ordered.columns]) for x in "ab")
+
+    size_a, size_b = F.size("grams_a"), F.size("grams_b")
+    near_size = (size_a * whole >= size_b * part) & (size_b * whole >= size_a * part)
+    first_met = F.get(F.array_intersect("rare_a", "rare_b"), 0) == F.col("gram")
+    met = a.join(b, "gram").where((F.col("text_a") < F.col("text_b")) & near_size & first_met)
+    shared = met.withColumn("shared", F.size(F.array_intersect("grams_a", "grams_b")))
+    shared = shared.withColumn("either", size_a + size_b - F.col("shared"))
     return shared.where(F.col("shared") * whole >= F.col("either") * part).select(
-        "label_a", "label_b", (F.col("shared") / F.col("either")).alias("similarity"), (F.col("wallets_a") + F.col("wallets_b")).alias("wallets")
+        F.col("text_a").alias("label_a"), F.col("text_b").alias("label_b"),
+        (F.col("shared") / F.col("either")).alias("similarity"), (F.col("wallets_a") + F.col("wallets_b")).alias("wallets"),
     )
 
 
