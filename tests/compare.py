@@ -3,6 +3,7 @@
 import datetime
 import decimal
 import math
+import os
 from collections import Counter
 
 import duckdb
@@ -37,7 +38,8 @@ def duck(folder: str, sql: str):
     """Run ``sql`` in DuckDB with every input table of ``folder`` as a view; returns (columns, rows)."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
+    corpus = [name for name in ["documents"] if os.path.exists(table_path(folder, name))]
+    for name in [*SCHEMAS, *corpus]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(folder, name)}')")
     rel = con.sql(sql)
     return rel.columns, rel.fetchall()
